@@ -69,3 +69,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
         df = spread(df)
     return df
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(directory, file-name glob) for streaming a table stored as one file or as a folder.
+
+    A file stream source watches a folder; a table landed as a single file is
+    watched through its parent folder restricted to that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
