@@ -39,4 +39,4 @@ def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vec"),
         F.array(F.col("_idx")).alias("labels"),
     )
-    return vo.silhouette(points, 1).select("silhouette", "n_points", "n_clusters")
+    return vo.silhouette(points).select("silhouette", "n_points", "n_clusters")
