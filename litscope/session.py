@@ -48,14 +48,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint into the shared checkpoint folder.
-
-    Used where one result feeds several later actions (iterative fits) so that
-    a lost executor never forces the whole upstream plan to rerun.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared checkpoint folder.
+
+    Used where one result feeds several later actions (iterative fits,
+    several reports) so that the upstream plan runs once, and a lost executor
+    re-reads the written files instead of recomputing the whole lineage.
+    Unlike ``DataFrame.checkpoint`` the plan is computed once (no separate
+    count pass), and reads are columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
