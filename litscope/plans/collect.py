@@ -101,3 +101,37 @@ def enrich_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = collect_paper_ids(spark, base_dir).select("paper_id")
     papers = latest_paper_metadata(spark, base_dir)
     return ids.join(papers, "paper_id", "inner").select("paper_id", *co.RECORD_FIELDS)
+
+
+def upsert_paper_table(spark: SparkSession, flat: DataFrame, table_dir: str) -> DataFrame:
+    """Merge flattened metadata rows into the paper table stored under ``table_dir``.
+
+    The table keeps the set of fetched rows keyed by (response_id, pos);
+    a merge unions the new rows into that set (a row already present is not
+    added twice) and writes the result as the next numbered version, so
+    merging the same input again, or batches in any order, yields the same
+    paper table.  Returns the latest-fetch-wins view of the merged set.
+    """
+    import os
+
+    cols = ["response_id", "pos", "paper_id", "fetched_at", *co.RECORD_FIELDS]
+    versions = _versions(spark, table_dir)
+    merged = flat.select(*cols)
+    if versions:
+        merged = spark.read.parquet(os.path.join(table_dir, versions[-1])).select(*cols).unionByName(merged)
+    merged = merged.dropDuplicates(["response_id", "pos"])
+    nxt = f"v{(int(versions[-1][1:]) + 1) if versions else 1:06d}"
+    merged.write.mode("errorifexists").parquet(os.path.join(table_dir, nxt))
+    return co.latest_papers(spark.read.parquet(os.path.join(table_dir, nxt)))
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    done = [n for n in names if n.startswith("v") and n[1:].isdigit()
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{n}/_SUCCESS"))]
+    return sorted(done)

@@ -123,3 +123,20 @@ def analyze_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned.select("record_id", tx.unigrams("CleanedTitle").alias("unigrams")).select(
         "record_id", "unigrams", tx.bigrams("unigrams").alias("bigrams")
     )
+
+
+RECORD_CSV_COLUMNS = ["record_id", "dataset", *cleaning.RECORD_TEXT_COLUMNS]
+
+
+def records_csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the landed records as header CSV and read them back with an explicit all-string schema.
+
+    Nothing is lost but the difference between null and ''; quotes, commas,
+    blank lines, edge spaces and non-ASCII text come back unchanged.
+    """
+    from litscope.session import scratch_dir
+
+    path = out_dir or scratch_dir(spark, "records-csv")
+    csv_io.write_records(records(spark, base_dir), path, RECORD_CSV_COLUMNS)
+    back = csv_io.read_records(spark, path, RECORD_CSV_COLUMNS)
+    return back.select(F.col("record_id").cast("long").alias("record_id"), *RECORD_CSV_COLUMNS[1:])
