@@ -135,3 +135,125 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     done = [n for n in names if n.startswith("v") and n[1:].isdigit()
             and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{n}/_SUCCESS"))]
     return sorted(done)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the collection jobs return, used by the tests to check them.
+_WS_CHARS = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)" \
+    "||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)" \
+    "||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)"
+
+QUERY_LIST_SQL = f"""
+SELECT query_id, trim(query_text, {_WS_CHARS}) AS query, origin
+FROM search_queries WHERE trim(query_text, {_WS_CHARS}) <> ''
+"""
+
+PAGE_REQUEST_PLAN_SQL = f"""
+WITH q AS ({QUERY_LIST_SQL})
+SELECT query_id, query, page::INT AS page, (10 * page)::INT AS start,
+       'https://scholar.example.com/scholar?q=' || replace(query, ' ', '+')
+       || CASE WHEN page > 0 THEN '&start=' || (10 * page)::VARCHAR ELSE '' END AS url
+FROM q, (SELECT unnest(range(50)) AS page)
+"""
+
+COLLECT_SEARCH_TITLES_SQL = """
+WITH ok AS (
+  SELECT response_id, query, body::JSON AS j FROM serp_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.organic_results') = 'ARRAY'
+), el AS (
+  SELECT response_id, query, pos::INT AS pos, json_extract(j, '$.organic_results[' || pos || ']') AS e
+  FROM ok, (SELECT unnest(range(json_array_length(j, '$.organic_results')::BIGINT)) AS pos)
+)
+SELECT response_id, pos, query, json_extract_string(e, '$.title') AS title,
+       json_extract_string(e, '$.publication_info.summary') AS authors, json_extract_string(e, '$.link') AS link
+FROM el WHERE json_type(e) = 'OBJECT'
+"""
+
+ID_ENTRIES_SQL = """
+WITH ok AS (
+  SELECT response_id, query, fetched_at, body::JSON AS j FROM id_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.data') = 'ARRAY'
+), el AS (
+  SELECT response_id, query, fetched_at, json_extract(j, '$.data[' || i || ']') AS e
+  FROM ok, (SELECT unnest(range(json_array_length(j, '$.data')::BIGINT)) AS i)
+)
+SELECT response_id, query, fetched_at, json_extract_string(e, '$.paperId') AS paper_id
+FROM el WHERE json_type(e, '$.paperId') = 'VARCHAR' AND json_extract_string(e, '$.paperId') <> ''
+"""
+
+PAPER_IDS_PER_QUERY_SQL = f"""
+WITH ent AS ({ID_ENTRIES_SQL})
+SELECT query, paper_id, count(DISTINCT response_id) AS n_responses FROM ent GROUP BY query, paper_id
+"""
+
+COLLECT_PAPER_IDS_SQL = f"""
+WITH ent AS ({ID_ENTRIES_SQL}),
+per AS (SELECT query, paper_id, min(fetched_at) AS first_seen FROM ent GROUP BY query, paper_id),
+capped AS (SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY query ORDER BY paper_id) <= 10000)
+SELECT paper_id, count(*)::INT AS n_queries, min(first_seen) AS first_seen FROM capped GROUP BY paper_id
+"""
+
+PLAN_METADATA_BATCHES_SQL = f"""
+WITH ids AS ({COLLECT_PAPER_IDS_SQL}),
+num AS (SELECT paper_id, (row_number() OVER (ORDER BY paper_id) - 1) AS i FROM ids)
+SELECT (i // 100)::INT AS batch, list(paper_id ORDER BY paper_id) AS ids, count(*)::INT AS n
+FROM num GROUP BY i // 100
+"""
+
+COLLECT_METADATA_SQL = """
+WITH ok AS (
+  SELECT response_id, fetched_at, body::JSON AS j FROM metadata_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), el AS (
+  SELECT response_id, fetched_at, pos::INT AS pos, json_extract(j, '$[' || pos || ']') AS e
+  FROM ok, (SELECT unnest(range(json_array_length(j)::BIGINT)) AS pos)
+), papers AS (
+  SELECT *, json_extract(e, '$.journal') AS jn,
+         (json_extract(e, '$.journal') IS NULL OR json_type(e, '$.journal') = 'NULL'
+          OR (json_type(e, '$.journal') = 'OBJECT' AND len(json_keys(e, '$.journal')) = 0)) AS no_journal
+  FROM el
+  WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.paperId') = 'VARCHAR' AND json_extract_string(e, '$.paperId') <> ''
+), f AS (
+  SELECT response_id, fetched_at, pos, json_extract_string(e, '$.paperId') AS paper_id,
+    CASE WHEN json_extract(e, '$.title') IS NULL THEN 'N/A' WHEN json_type(e, '$.title') = 'NULL' THEN NULL
+         ELSE json_extract_string(e, '$.title') END AS title,
+    CASE WHEN json_extract(e, '$.abstract') IS NULL THEN 'N/A' WHEN json_type(e, '$.abstract') = 'NULL' THEN NULL
+         ELSE json_extract_string(e, '$.abstract') END AS abstract,
+    coalesce(array_to_string(list_filter(
+        list_transform(json_extract(e, '$.authors[*]'), lambda a: json_extract_string(a, '$.name')),
+        lambda x: x IS NOT NULL), '; '), '') AS authors,
+    CASE WHEN no_journal THEN 'N/A' WHEN json_extract(e, '$.journal.name') IS NULL THEN 'N/A'
+         WHEN json_type(e, '$.journal.name') = 'NULL' THEN NULL ELSE json_extract_string(e, '$.journal.name') END AS journal_name,
+    CASE WHEN no_journal THEN 'N/A' WHEN json_extract(e, '$.journal.publisher') IS NULL THEN 'N/A'
+         WHEN json_type(e, '$.journal.publisher') = 'NULL' THEN NULL
+         ELSE json_extract_string(e, '$.journal.publisher') END AS publisher,
+    CASE WHEN json_type(e, '$.venue') = 'VARCHAR' AND json_extract_string(e, '$.venue') <> ''
+         THEN json_extract_string(e, '$.venue') END AS venue_str,
+    CASE WHEN json_extract(e, '$.year') IS NULL THEN 'N/A' WHEN json_type(e, '$.year') = 'NULL' THEN NULL
+         ELSE json_extract_string(e, '$.year') END AS year,
+    CASE WHEN json_extract(e, '$.externalIds') IS NULL OR json_type(e, '$.externalIds') = 'NULL'
+              OR json_extract(e, '$.externalIds.DOI') IS NULL THEN 'N/A'
+         WHEN json_type(e, '$.externalIds.DOI') = 'NULL' THEN NULL
+         ELSE json_extract_string(e, '$.externalIds.DOI') END AS doi
+  FROM papers
+)
+SELECT response_id, pos, paper_id, title, abstract, authors, coalesce(venue_str, journal_name) AS venue,
+       publisher, year, doi
+FROM f
+"""
+
+LATEST_PAPER_METADATA_SQL = f"""
+WITH flat AS ({COLLECT_METADATA_SQL.replace("SELECT response_id, pos, paper_id, title", "SELECT fetched_at, response_id, pos, paper_id, title")})
+SELECT paper_id, title, abstract, authors, venue, publisher, year, doi, fetched_at, n_fetches
+FROM (SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn,
+             count(*) OVER (PARTITION BY paper_id) AS n_fetches FROM flat)
+WHERE rn = 1
+"""
+
+ENRICH_IDS_SQL = f"""
+WITH ids AS ({COLLECT_PAPER_IDS_SQL}), papers AS ({LATEST_PAPER_METADATA_SQL})
+SELECT p.paper_id, title, abstract, authors, venue, publisher, year, doi
+FROM ids JOIN papers p ON ids.paper_id = p.paper_id
+"""

@@ -77,3 +77,85 @@ def q_schema(spark: SparkSession):
 
     empty = spark.createDataFrame([], SCHEMAS["metadata_responses"])
     return responses.metadata_records(empty, "response_id").select(*meta_stream.FLAT_COLUMNS).schema
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the request-log reports return, used by the tests to check the jobs.
+EVENTS_CTE = """
+WITH ev AS (
+  SELECT *,
+    CASE WHEN (CASE WHEN type = 'page' THEN raised OR coalesce(n_records = 0, true)
+                    ELSE NOT coalesce(NOT raised AND http_status IS NOT NULL
+                                      AND http_status >= 200 AND http_status < 400, false) END)
+         THEN 'failure' ELSE 'success' END AS status
+  FROM (SELECT DISTINCT ON (event_id) * FROM request_log)
+)
+"""
+
+REQUEST_STATUS_SQL = EVENTS_CTE + "SELECT event_id, type, status FROM ev"
+
+REQUEST_COUNTS_SQL = EVENTS_CTE + """
+SELECT type, status, count(*) AS requests, count(*) FILTER (WHERE raised) AS exceptions
+FROM ev GROUP BY type, status
+"""
+
+DURATION_HISTOGRAM_SQL = EVENTS_CTE + """
+, b AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0,
+                       'infinity'::DOUBLE]) AS le)
+SELECT o.type, b.le, count(*) FILTER (WHERE o.duration_s <= b.le) AS bucket,
+       sum(o.duration_s) AS sum, count(*) AS count
+FROM (SELECT type, duration_s FROM ev WHERE duration_s IS NOT NULL) o, b
+GROUP BY o.type, b.le
+"""
+
+REQUEST_RATES_SQL = EVENTS_CTE + """
+, cells AS (
+  SELECT epoch_us(ts) - (epoch_us(ts) % 15000000) AS cell, type, status, count(*) AS n
+  FROM ev GROUP BY ALL
+), win AS (
+  SELECT cell - k * 15000000 AS ws, type, status, sum(n) AS n
+  FROM cells, (SELECT unnest(range(20)) AS k) GROUP BY ALL
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end,
+       type, status, n / 300.0 AS rate
+FROM win
+"""
+
+DURATION_BUCKET_RATES_SQL = EVENTS_CTE + """
+, b AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0,
+                       'infinity'::DOUBLE]) AS le),
+obs AS (SELECT epoch_us(ts) - (epoch_us(ts) % 15000000) AS cell, type, duration_s
+        FROM ev WHERE duration_s IS NOT NULL),
+win AS (SELECT cell - k * 15000000 AS ws, type, duration_s FROM obs, (SELECT unnest(range(20)) AS k))
+SELECT make_timestamp(ws) AS window_start, type, le, count(*) FILTER (WHERE duration_s <= le) / 300.0 AS rate
+FROM win, b GROUP BY ws, type, le
+"""
+
+PAPERS_EXPR = """CASE WHEN status = 'success' AND type IN ('page', 'fetch_metadata')
+                     THEN coalesce(n_records, 0) ELSE 0 END"""
+
+LATEST_RUN_SQL = EVENTS_CTE + f"""
+, runs AS (SELECT run_id, min(ts) AS first_ts, max(ts) AS last_ts, sum({PAPERS_EXPR}) AS papers
+           FROM ev GROUP BY run_id)
+SELECT (SELECT max(last_ts) FROM runs) AS last_ts, run_id,
+       (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS run_seconds, coalesce(papers, 0) AS papers
+FROM runs ORDER BY last_ts DESC, run_id DESC LIMIT 1
+"""
+
+RUN_SUMMARY_SQL = EVENTS_CTE + f"""
+SELECT run_id, min(query) AS query, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE type = 'page') AS page_requests,
+       count(*) FILTER (WHERE type = 'page' AND status = 'failure') AS page_failures,
+       count(*) FILTER (WHERE type IN ('fetch_id', 'fetch_metadata')) AS api_requests,
+       count(*) FILTER (WHERE type IN ('fetch_id', 'fetch_metadata') AND status = 'failure') AS api_failures,
+       sum({PAPERS_EXPR}) AS papers
+FROM ev GROUP BY run_id
+"""
+
+QUERY_YIELD_SQL = EVENTS_CTE + f"""
+SELECT query, count(DISTINCT run_id) AS runs, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'failure') AS failures, sum({PAPERS_EXPR}) AS papers
+FROM ev WHERE query IS NOT NULL GROUP BY query
+"""
+
+MONITOR_STREAM_SQL = EVENTS_CTE + "SELECT type, status, count(*) AS requests FROM ev GROUP BY type, status"

@@ -63,3 +63,13 @@ def attach_topic_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_content(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.build_content(cleaned_corpus(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for the topic shares of labelled records.
+TOPIC_DISTRIBUTION_SQL = """
+WITH t AS (SELECT coalesce(l.field, -1)::INT AS topic FROM paper_records r LEFT JOIN paper_labels l USING (record_id)),
+c AS (SELECT topic, count(*) AS n FROM t GROUP BY topic)
+SELECT topic AS "Topic", n AS count, 100.0 * n / (SELECT count(*) FROM t) AS pct,
+       (SELECT count(*) FROM c WHERE topic <> -1)::INT AS n_topics
+FROM c WHERE topic <> -1
+"""
