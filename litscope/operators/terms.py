@@ -52,6 +52,9 @@ def fit_vocabulary(terms: DataFrame, max_features: int = 1000, key: str = "recor
     The ``row_number() <= max_features`` filter becomes a window group limit,
     so every map task trims its share before the per-corpus shuffle.
     """
+    from litscope.session import allow_group_limit
+
+    allow_group_limit(terms.sparkSession, max_features)
     stats = term_stats(terms, key, by)
     top = Window.partitionBy(by).orderBy(F.col("tf").desc(), F.col("term"))
     kept = stats.withColumn("_r", F.row_number().over(top)).where(F.col("_r") <= max_features).drop("_r")

@@ -95,6 +95,9 @@ def word_cloud_weights(docs: DataFrame, stop_words: Iterable[str], text_col: str
         by, F.col("std").alias("word"), (F.col("count") - F.coalesce("_minus", F.lit(0))).alias("count")
     )
     allw = adjusted.unionByName(colloc.select(by, F.col("std").alias("word"), "count")).where(F.col("count") > 0)
+    from litscope.session import allow_group_limit
+
+    allow_group_limit(docs.sparkSession, max_words)
     w = Window.partitionBy(by).orderBy(F.col("count").desc(), F.col("word"))
     top = allw.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_words)
     return top.select(

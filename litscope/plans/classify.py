@@ -30,7 +30,7 @@ def labelled_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = read_table(spark, base_dir, "paper_labels").select("record_id", F.col("field").alias("label"))
     cleaned = cleaned_corpus(spark, base_dir)
     content = F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract"))
-    docs = labels.join(cleaned.select("record_id", content.alias("Content")), "record_id")
+    docs = materialize(labels.join(cleaned.select("record_id", content.alias("Content")), "record_id"), "labelled")
     out = docs.select(
         "record_id", "label", tx.unigrams("Content").alias("terms"), cl.test_flag("record_id").alias("is_test"),
         F.lit("labelled").alias("corpus"),

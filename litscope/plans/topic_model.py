@@ -19,8 +19,11 @@ MIN_TOPIC_SIZE = 10
 
 
 def content_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned records with Content, written once (several stages read the long texts)."""
     cleaned = cleaned_corpus(spark, base_dir)
-    return cleaned.withColumn("Content", F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract")))
+    return materialize(
+        cleaned.withColumn("Content", F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract"))), "content"
+    )
 
 
 def embed_titles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from litscope.operators import stats
 from litscope.operators import topics as tp
 from litscope.plans.corpus import cleaned_corpus
+from litscope.session import materialize
 from litscope.sources import csv_io
 from litscope.sources.tables import read_table
 
 
 def labelled_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned records with Content and Topic (the record's field label, or -1)."""
+    """Cleaned records with Content and Topic (the record's field label, or -1).
+
+    Written once to the checkpoint folder: the term extraction over long
+    contents then reads finished text instead of re-running the cleaning
+    expressions inside its own projections.
+    """
     cleaned = cleaned_corpus(spark, base_dir)
     content = F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract")).alias("Content")
     docs = cleaned.select("record_id", "dataset", "CleanedTitle", content)
-    return tp.with_topics(docs, read_table(spark, base_dir, "paper_labels"))
+    return materialize(tp.with_topics(docs, read_table(spark, base_dir, "paper_labels")), "labelled")
 
 
 def class_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -102,3 +102,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(spark: SparkSession, limit: int) -> None:
+    """Let the optimizer plan ``row_number() <= limit`` as a window group limit.
+
+    Spark only inserts the per-task partial limit (which keeps a hot group
+    from reaching one task whole) for limits below this threshold.
+    """
+    current = int(spark.conf.get(GROUP_LIMIT_CONF, "1000"))
+    if current <= limit:
+        spark.conf.set(GROUP_LIMIT_CONF, str(limit + 1))
