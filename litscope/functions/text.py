@@ -150,7 +150,7 @@ def lemma(t: Column, lex: Lexicon) -> Column:
     valid = lex.valid
     good = F.filter(cands, lambda c: c.isNotNull() & c.isin(valid))
     best = F.sort_array(F.transform(good, lambda c: F.struct(F.length(c).alias("n"), c.alias("w"))))
-    return F.when(F.size(good) > 0, best[0]["w"]).otherwise(t)
+    return F.coalesce(F.try_element_at(best, F.lit(1))["w"], t)
 
 
 def lemmatize(tokens: Column | str, lex: Lexicon) -> Column:

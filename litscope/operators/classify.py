@@ -63,6 +63,7 @@ def forest(n_estimators: int = 100, max_depth: int | None = None, seed: int = 42
     return RandomForestClassifier(
         labelCol=label, featuresCol=features, numTrees=n_estimators, maxDepth=depth, impurity="gini",
         bootstrap=True, featureSubsetStrategy="sqrt", seed=seed, maxBins=32, cacheNodeIds=True,
+        maxMemoryInMB=1024,
     )
 
 

@@ -12,8 +12,8 @@ from litscope.functions import text as tx
 from litscope.operators import classify as cl
 from litscope.operators import terms as tm
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import materialize, scratch_dir
-from litscope.sources.tables import read_table
+from litscope.session import reuse_model, reuse_stage, scratch_dir
+from litscope.sources.tables import read_table, table_path
 
 MAX_FEATURES = 1000
 TREES = (10, 50, 100)
@@ -25,17 +25,24 @@ def split_train_test(spark: SparkSession, base_dir: str, test_size: float = 0.2,
     return labels.select("record_id", cl.test_flag("record_id", test_size, seed).alias("is_test"))
 
 
+def _inputs(base_dir: str) -> list[str]:
+    return [table_path(base_dir, t) for t in ("paper_records", "paper_labels", "stop_words", "lexicon")]
+
+
 def labelled_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled records with their Content terms and split flag, checkpointed for repeated fits."""
+    """Labelled records with their Content terms and split flag, written once for repeated fits."""
+    return reuse_stage(spark, "labelled-terms", _inputs(base_dir), (), lambda: _labelled_terms(spark, base_dir))
+
+
+def _labelled_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = read_table(spark, base_dir, "paper_labels").select("record_id", F.col("field").alias("label"))
     cleaned = cleaned_corpus(spark, base_dir)
     content = F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract"))
-    docs = materialize(labels.join(cleaned.select("record_id", content.alias("Content")), "record_id"), "labelled")
-    out = docs.select(
+    docs = labels.join(cleaned.select("record_id", content.alias("Content")), "record_id")
+    return docs.select(
         "record_id", "label", tx.unigrams("Content").alias("terms"), cl.test_flag("record_id").alias("is_test"),
         F.lit("labelled").alias("corpus"),
     )
-    return materialize(out)
 
 
 def feature_space(data: DataFrame) -> cl.FeatureSpace:
@@ -44,9 +51,14 @@ def feature_space(data: DataFrame) -> cl.FeatureSpace:
 
 
 def _fit(spark: SparkSession, base_dir: str, trees: int = 100, depth: int | None = None):
+    """Labelled data, feature space and the forest fitted on the training rows (fitted once per run)."""
     data = labelled_terms(spark, base_dir)
-    space = feature_space(data)
-    model = cl.fit_pipeline(data.where(~F.col("is_test")), space, trees, depth)
+
+    def fit():
+        space = feature_space(data)
+        return space, cl.fit_pipeline(data.where(~F.col("is_test")), space, trees, depth)
+
+    space, model = reuse_model(spark, "forest", _inputs(base_dir), (trees, depth), fit)
     return data, space, model
 
 
@@ -74,17 +86,32 @@ def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grid_search_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nine forests on one split; metrics of each on the test rows; the best model saved when asked."""
+    if out_dir is None:
+        return reuse_stage(spark, "grid", _inputs(base_dir), (TREES, DEPTHS), lambda: _grid(spark, base_dir, None))
+    return _grid(spark, base_dir, out_dir)
+
+
+def _grid(spark: SparkSession, base_dir: str, out_dir: str | None) -> DataFrame:
     data = labelled_terms(spark, base_dir)
     space = feature_space(data)
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
-    rows, best = [], None
-    for trees in TREES:
-        for depth in DEPTHS:
-            model = cl.fit_pipeline(train, space, trees, depth or None)
-            m = cl.classification_metrics(cl.predictions(model, test)).first()
-            rows.append((trees, depth, m["accuracy"], m["precision"], m["recall"], m["f1"]))
-            if best is None or (m["accuracy"] or 0) > best[0]:
-                best = (m["accuracy"] or 0, model)
+
+    def fit_one(params):
+        trees, depth = params
+        model = cl.fit_pipeline(train, space, trees, depth or None)
+        m = cl.classification_metrics(cl.predictions(model, test)).first()
+        return (trees, depth, m["accuracy"], m["precision"], m["recall"], m["f1"]), model
+
+    # The nine fits are independent Spark jobs; a few run at once so small
+    # stages of one fit do not leave the cluster idle.
+    from concurrent.futures import ThreadPoolExecutor
+
+    grid = [(t, d) for t in TREES for d in DEPTHS]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(fit_one, grid))
+    rows = [r for r, _ in results]
+    best = max(((r[2] or 0.0, -i, m) for i, (r, m) in enumerate(results)), key=lambda x: (x[0], x[1]))
+    best = (best[0], best[2])
     if out_dir and best is not None:
         best[1].write().overwrite().save(os.path.join(out_dir, "best_model"))
     return spark.createDataFrame(

@@ -12,7 +12,8 @@ from litscope.operators import terms as tm
 from litscope.operators import vectors as vo
 from litscope.operators.cleaning import stop_list_words
 from litscope.plans.corpus import cleaned_corpus
-from litscope.sources.tables import read_table
+from litscope.session import reuse_stage
+from litscope.sources.tables import read_table, table_path
 
 MAX_FEATURES = 1000
 
@@ -29,13 +30,27 @@ def lsa_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
     return cleaned, weights, points
 
 
+def _inputs(base_dir: str) -> list[str]:
+    return [table_path(base_dir, t) for t in ("paper_records", "stop_words", "lexicon")]
+
+
+def lsa_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LSA points of every record (x0, y0, x, y), written once per run."""
+    return reuse_stage(spark, "lsa-points", _inputs(base_dir), (MAX_FEATURES,), lambda: lsa_inputs(spark, base_dir)[2])
+
+
 def lsa_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lsa_inputs(spark, base_dir)[2].select("record_id", "dataset", "x", "y")
+    return lsa_points(spark, base_dir).select("record_id", "dataset", "x", "y")
+
+
+def sweep_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k sweep scores per dataset, written once per run."""
+    return reuse_stage(spark, "sweep", _inputs(base_dir), (MAX_FEATURES,), lambda: cu.sweep(lsa_projection(spark, base_dir)))
 
 
 def explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, weights, points = lsa_inputs(spark, base_dir)
-    return cu.explained_variance(points, weights)
+    _, weights, _ = lsa_inputs(spark, base_dir)
+    return cu.explained_variance(lsa_points(spark, base_dir), weights)
 
 
 def kmeans_fit(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -46,12 +61,11 @@ def kmeans_fit(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
 
 
 def sweep_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cu.sweep(lsa_projection(spark, base_dir))
+    return sweep_scores(spark, base_dir)
 
 
 def best_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    points = lsa_projection(spark, base_dir)
-    return cu.best_k(cu.sweep(points), points)
+    return cu.best_k(sweep_scores(spark, base_dir), lsa_projection(spark, base_dir))
 
 
 def compare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,8 +73,9 @@ def compare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _final_fit(spark: SparkSession, base_dir: str):
-    cleaned, _, points = lsa_inputs(spark, base_dir)
-    best = cu.best_k(cu.sweep(points), points)
+    cleaned = cleaned_corpus(spark, base_dir)
+    points = lsa_projection(spark, base_dir)
+    best = cu.best_k(sweep_scores(spark, base_dir), points)
     assigned, cents = cu.fit_kmeans(points, best.select("dataset", F.col("best_k").alias("k")))
     return cleaned, assigned, cents
 

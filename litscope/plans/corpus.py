@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from litscope.functions import text as tx
 from litscope.operators import cleaning, stats
 from litscope.sources import csv_io, json_io
-from litscope.sources.tables import read_table
+from litscope.session import reuse_stage
+from litscope.sources.tables import read_table, table_path
 
 
 def resources(spark: SparkSession, base_dir: str, stop_list: str = "cleaner") -> cleaning.TextResources:
@@ -27,8 +28,16 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaned_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed paper record, cleaned (see ``cleaning.clean_records``)."""
-    return cleaning.clean_records(records(spark, base_dir), resources(spark, base_dir))
+    """Every landed paper record, cleaned (see ``cleaning.clean_records``).
+
+    The cleaned table is written once per application and shared by the jobs
+    that start from it, as long as the landed tables are unchanged.
+    """
+    inputs = [table_path(base_dir, t) for t in ("paper_records", "stop_words", "lexicon")]
+    return reuse_stage(
+        spark, "cleaned", inputs, (),
+        lambda: cleaning.clean_records(records(spark, base_dir), resources(spark, base_dir)),
+    )
 
 
 def clean_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,18 +12,21 @@ from litscope.operators import density as dn
 from litscope.operators import embed as em
 from litscope.operators import topics as tp
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import materialize
+from litscope.session import materialize, reuse_stage
+from litscope.sources.tables import table_path
 from litscope.sources import csv_io, json_io
 
 MIN_TOPIC_SIZE = 10
 
 
+def _inputs(base_dir: str) -> list[str]:
+    return [table_path(base_dir, t) for t in ("paper_records", "stop_words", "lexicon")]
+
+
 def content_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned records with Content, written once (several stages read the long texts)."""
+    """Cleaned records with Content (the cleaned table is shared by the jobs of a run)."""
     cleaned = cleaned_corpus(spark, base_dir)
-    return materialize(
-        cleaned.withColumn("Content", F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract"))), "content"
-    )
+    return cleaned.withColumn("Content", F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract")))
 
 
 def embed_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,9 +50,9 @@ def token_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def content_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records with their Content embedding, checkpointed (several later stages read it)."""
-    docs = content_records(spark, base_dir)
-    return materialize(em.embed(docs, "Content"))
+    """Records with their Content embedding, written once per run (several later stages read it)."""
+    return reuse_stage(spark, "content-embeddings", _inputs(base_dir), (),
+                       lambda: em.embed(content_records(spark, base_dir), "Content"))
 
 
 def reduce_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,9 +61,11 @@ def reduce_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _density(spark: SparkSession, base_dir: str) -> DataFrame:
-    emb = content_embeddings(spark, base_dir)
-    reduced = materialize(dn.reduce_embeddings(emb))
-    return dn.density_topics(reduced, min_topic_size=MIN_TOPIC_SIZE)
+    def build():
+        reduced = materialize(dn.reduce_embeddings(content_embeddings(spark, base_dir)))
+        return dn.density_topics(reduced, min_topic_size=MIN_TOPIC_SIZE)
+
+    return reuse_stage(spark, "density", _inputs(base_dir), (MIN_TOPIC_SIZE,), build)
 
 
 def density_topics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,9 +73,11 @@ def density_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    topics = materialize(_density(spark, base_dir))
-    scores = tp.class_tfidf(topics, 10)
-    return materialize(dn.merge_topics(topics, scores))
+    def build():
+        topics = _density(spark, base_dir)
+        return dn.merge_topics(topics, tp.class_tfidf(topics, 10))
+
+    return reuse_stage(spark, "merged", _inputs(base_dir), (MIN_TOPIC_SIZE,), build)
 
 
 def merge_topics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from litscope.operators import stats
 from litscope.operators import topics as tp
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import materialize
+from litscope.session import reuse_stage
 from litscope.sources import csv_io
-from litscope.sources.tables import read_table
+from litscope.sources.tables import read_table, table_path
 
 
 def labelled_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,7 +23,10 @@ def labelled_records(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = cleaned_corpus(spark, base_dir)
     content = F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract")).alias("Content")
     docs = cleaned.select("record_id", "dataset", "CleanedTitle", content)
-    return materialize(tp.with_topics(docs, read_table(spark, base_dir, "paper_labels")), "labelled")
+    inputs = [table_path(base_dir, t) for t in ("paper_records", "paper_labels", "stop_words", "lexicon")]
+    return reuse_stage(
+        spark, "labelled", inputs, (), lambda: tp.with_topics(docs, read_table(spark, base_dir, "paper_labels"))
+    )
 
 
 def class_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,3 +116,55 @@ def allow_group_limit(spark: SparkSession, limit: int) -> None:
     current = int(spark.conf.get(GROUP_LIMIT_CONF, "1000"))
     if current <= limit:
         spark.conf.set(GROUP_LIMIT_CONF, str(limit + 1))
+
+
+_STAGES: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, bytes, files, latest modification) of each input, via the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            out.append((p, -1, -1, -1))
+            continue
+        summary = fs.getContentSummary(hp)
+        out.append((p, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hp).getModificationTime()))
+    return tuple(out)
+
+
+def reuse_stage(spark: SparkSession, name: str, inputs: list[str], params: tuple, build) -> DataFrame:
+    """Materialise ``build()`` once per application and reuse it while its inputs are unchanged.
+
+    Several jobs of one run start from the same expensive intermediate (the
+    cleaned corpus, the labelled feature table, the k sweep).  The first job
+    writes it to the checkpoint folder; later jobs with the same inputs (same
+    sizes and modification times) and parameters read the written table.
+    """
+    key = (spark.sparkContext.applicationId, name, params, _fingerprint(spark, inputs))
+    path = _STAGES.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _STAGES.pop(key, None)
+    df = build()
+    target = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    _STAGES[key] = target
+    return spark.read.parquet(target)
+
+
+_MODELS: dict[tuple, object] = {}
+
+
+def reuse_model(spark: SparkSession, name: str, inputs: list[str], params: tuple, fit):
+    """Fit once per application and reuse the fitted model while its inputs are unchanged."""
+    key = (spark.sparkContext.applicationId, name, params, _fingerprint(spark, inputs))
+    if key not in _MODELS:
+        _MODELS[key] = fit()
+    return _MODELS[key]
