@@ -36,13 +36,21 @@ def embed_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_pool(spark: SparkSession, base_dir: str, batch_size: int = 16) -> DataFrame:
-    """Per-piece vectors of each cleaned title, padded per batch of 16 titles (by record id), averaged
-    over every position, padding included."""
+    """Each cleaned title's vector as the plain mean over its padded batch.
+
+    Titles are grouped into batches of 16 in record-id order; every title is
+    padded to its batch's longest piece count and all positions, padding
+    included, are averaged.
+    """
+    from pyspark.sql import Window
+
+    from litscope.operators.collect import number_sorted
+
     cleaned = cleaned_corpus(spark, base_dir).select("record_id", "CleanedTitle")
-    toks = em.token_vectors(cleaned, "CleanedTitle")
-    pad = em.HashedEncoder().vector(em.PAD).astype("float32").tolist()
-    padded = em.pad_batches(toks, "record_id", "tokens", batch_size, pad)
-    return padded.select("record_id", vf.mean_pool("tokens").alias("embedding"), F.size("tokens").alias("positions"))
+    sized = cleaned.withColumn("_n", em.piece_count(F.col("CleanedTitle")))
+    numbered = number_sorted(sized, "record_id", "_i").withColumn("_batch", F.floor(F.col("_i") / batch_size))
+    padded = numbered.withColumn("positions", F.max("_n").over(Window.partitionBy("_batch")))
+    return em.padded_mean(padded, "CleanedTitle", "positions").select("record_id", "embedding", "positions")
 
 
 def token_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
