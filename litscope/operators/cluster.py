@@ -9,7 +9,9 @@ Scale design:
   binned by angle, at most ``bins`` + 1 rows), then Lloyd iterations on the
   full points in Spark move every (corpus, k) model at once until no
   centroid moves, so the final clusters are exact Lloyd fixed points.
-* Silhouettes are exact (see ``operators.vectors.silhouette``).
+* Silhouettes of the sweep are exact and O(N log N): the points lie on the
+  unit circle (or at the origin), where distances follow from running sums of
+  half-angle sines and cosines (``circle_silhouette``).
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litscope.operators import vectors as vo
 from litscope.session import materialize, ship_package
 
 # ---------------------------------------------------------------- LSA ----
@@ -258,25 +259,13 @@ def sweep_ks(points: DataFrame, k_max: int = 10) -> DataFrame:
     return n.where(upper >= 2).select("dataset", F.explode(F.sequence(F.lit(2), upper)).alias("k"))
 
 
-def sweep(points: DataFrame, k_max: int = 10, seed: int = 42, n_init: int = 10, block_size: int = 2048) -> DataFrame:
+def sweep(points: DataFrame, k_max: int = 10, seed: int = 42, n_init: int = 10) -> DataFrame:
     """(dataset, k, score, inertia) for every tried k with k non-empty clusters."""
     ks = sweep_ks(points, k_max)
     assigned, cents = fit_kmeans(points, ks, seed, n_init)
     nonempty = cents.groupBy("dataset", "k").agg(F.count(F.lit(1)).alias("_ne")).where(F.col("_ne") == F.col("k"))
     inertia = assigned.groupBy("dataset", "k").agg(F.sum("d2").alias("inertia"))
-    # Every point carries one dense label per tried k of its dataset, in k order.
-    labels = assigned.groupBy("record_id", "dataset").agg(
-        F.sort_array(F.collect_list(F.struct("k", "cluster"))).alias("_l"), F.first("x").alias("x"),
-        F.first("y").alias("y"),
-    )
-    pts = labels.select(
-        F.col("record_id").alias("id"), "dataset", F.array("x", "y").alias("vec"),
-        F.transform("_l", lambda s: s["cluster"]).alias("labels"), F.transform("_l", lambda s: s["k"]).alias("_ks"),
-    )
-    kmap = pts.groupBy("dataset").agg(F.first("_ks").alias("_ks")).select(
-        "dataset", F.posexplode("_ks").alias("model", "k")
-    )
-    sil = vo.silhouette(pts.drop("_ks"), block_size, group="dataset").join(kmap, ["dataset", "model"])
+    sil = circle_silhouette(assigned, k_max)
     return (
         sil.join(inertia, ["dataset", "k"]).join(nonempty.select("dataset", "k"), ["dataset", "k"], "left_semi")
         .select("dataset", F.col("k").cast("int"), F.col("silhouette").alias("score"), "inertia")
@@ -310,3 +299,109 @@ def compare_datasets(best: DataFrame) -> DataFrame:
     )
     return top2
 
+
+
+# ------------------------------------------------------ circle silhouette ----
+
+
+def circle_silhouette(assigned: DataFrame, k_max: int = 10, buckets: int = 4096) -> DataFrame:
+    """Exact mean silhouette of fits whose points lie on the unit circle or at the origin.
+
+    For unit points at angles a and b the Euclidean distance is
+    2 sin(|a - b| / 2); with half-angles h = a / 2 sorted, the sum of
+    distances from a point to a cluster splits into
+    sin(h) * sum cos(h') - cos(h) * sum sin(h') over the cluster's points at
+    or before it, and the mirrored terms after it, so running sums of
+    cos(h') and sin(h') per cluster give every point's distance sums exactly.
+    The origin is at distance 1 from every unit point.  Running sums are
+    taken within angle buckets (a window per bucket) and offset by the
+    bucket totals before them (a small table), so no task holds a whole
+    dataset.  Identical (angle, cluster) points are folded into one weighted
+    row first, since they are at distance 0 from each other.
+
+    ``assigned`` holds dataset, k, cluster (0..k-1), x, y per point.
+    Returns (dataset, k, silhouette, n_points, n_clusters).
+    """
+    keys = ["dataset", "k"]
+    origin = (F.col("x") == 0) & (F.col("y") == 0)
+    ang = F.when(origin, F.lit(None)).otherwise(F.pmod(F.atan2("y", "x"), F.lit(2 * math.pi)))
+    g = assigned.select(*keys, "cluster", ang.alias("a")).groupBy(*keys, "cluster", "a").agg(
+        F.count(F.lit(1)).cast("double").alias("w")
+    )
+    cs, sn = F.cos(F.col("a") / 2), F.sin(F.col("a") / 2)
+    g = g.withColumn("bucket", F.least(F.floor(F.col("a") / F.lit(2 * math.pi) * buckets), F.lit(buckets - 1)))
+    is_c = [F.col("cluster") == c for c in range(k_max)]
+
+    # Per model and cluster: unit weight, origin weight and cosine / sine totals.
+    tot_aggs = []
+    for c in range(k_max):
+        unit_c = is_c[c] & F.col("a").isNotNull()
+        tot_aggs += [
+            F.sum(F.when(unit_c, F.col("w")).otherwise(0.0)).alias(f"nu{c}"),
+            F.sum(F.when(is_c[c] & F.col("a").isNull(), F.col("w")).otherwise(0.0)).alias(f"no{c}"),
+            F.sum(F.when(unit_c, F.col("w") * cs).otherwise(0.0)).alias(f"tc{c}"),
+            F.sum(F.when(unit_c, F.col("w") * sn).otherwise(0.0)).alias(f"ts{c}"),
+        ]
+    totals = g.groupBy(*keys).agg(*tot_aggs)
+
+    # Bucket totals, turned into exclusive prefixes over buckets.
+    unit = g.where(F.col("a").isNotNull())
+    bsum = unit.groupBy(*keys, "bucket").agg(
+        *[F.sum(F.when(is_c[c], F.col("w") * cs).otherwise(0.0)).alias(f"bc{c}") for c in range(k_max)],
+        *[F.sum(F.when(is_c[c], F.col("w") * sn).otherwise(0.0)).alias(f"bs{c}") for c in range(k_max)],
+    )
+    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = bsum.select(
+        *keys, "bucket",
+        *[F.coalesce(F.sum(f"bc{c}").over(before), F.lit(0.0)).alias(f"pc{c}") for c in range(k_max)],
+        *[F.coalesce(F.sum(f"bs{c}").over(before), F.lit(0.0)).alias(f"ps{c}") for c in range(k_max)],
+    )
+
+    # Running sums inside each bucket, in angle order (ties contribute 0 either way).
+    upto = Window.partitionBy(*keys, "bucket").orderBy("a", "cluster").rowsBetween(Window.unboundedPreceding, 0)
+    run = unit.join(prefix, [*keys, "bucket"]).select(
+        *keys, "cluster", "a", "w",
+        *[(F.col(f"pc{c}") + F.sum(F.when(is_c[c], F.col("w") * cs).otherwise(0.0)).over(upto)).alias(f"rc{c}")
+          for c in range(k_max)],
+        *[(F.col(f"ps{c}") + F.sum(F.when(is_c[c], F.col("w") * sn).otherwise(0.0)).over(upto)).alias(f"rs{c}")
+          for c in range(k_max)],
+    )
+    origin_rows = g.where(F.col("a").isNull()).select(
+        *keys, "cluster", "a", "w", *[F.lit(0.0).alias(f"rc{c}") for c in range(k_max)],
+        *[F.lit(0.0).alias(f"rs{c}") for c in range(k_max)],
+    )
+    rows = run.unionByName(origin_rows).join(F.broadcast(totals), keys)
+
+    h = F.col("a") / 2
+    sums, sizes = [], []
+    for c in range(k_max):
+        unit_part = 2 * (
+            F.sin(h) * F.col(f"rc{c}") - F.cos(h) * F.col(f"rs{c}")
+            + F.cos(h) * (F.col(f"ts{c}") - F.col(f"rs{c}")) - F.sin(h) * (F.col(f"tc{c}") - F.col(f"rc{c}"))
+        )
+        s_unit_point = F.greatest(unit_part, F.lit(0.0)) + F.col(f"no{c}")
+        s_origin_point = F.col(f"nu{c}")
+        sums.append(F.when(F.col("a").isNull(), s_origin_point).otherwise(s_unit_point))
+        sizes.append(F.col(f"nu{c}") + F.col(f"no{c}"))
+    per = rows.select(*keys, "cluster", "w", F.array(*sums).alias("S"), F.array(*sizes).alias("N"))
+    n_own = F.element_at("N", F.col("cluster") + 1)
+    s_own = F.element_at("S", F.col("cluster") + 1)
+    a_i = s_own / (n_own - 1)
+    others = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(k_max - 1)), lambda c: F.when(
+            (c != F.col("cluster")) & (F.element_at("N", c + 1) > 0),
+            F.element_at("S", c + 1) / F.element_at("N", c + 1),
+        )),
+        lambda v: v.isNotNull(),
+    )
+    b_i = F.array_min(others)
+    s_i = F.when((n_own <= 1) | b_i.isNull(), F.lit(0.0)).otherwise(
+        F.when(F.greatest(a_i, b_i) == 0, F.lit(0.0)).otherwise((b_i - a_i) / F.greatest(a_i, b_i))
+    )
+    scored = per.select(*keys, "w", s_i.alias("s"), F.size(F.filter("N", lambda n: n > 0)).alias("nc"))
+    out = scored.groupBy(*keys).agg(
+        (F.sum(F.col("s") * F.col("w")) / F.sum("w")).alias("silhouette"),
+        F.sum("w").cast("long").alias("n_points"),
+        F.max("nc").cast("int").alias("n_clusters"),
+    )
+    return out.withColumn("silhouette", F.when(F.col("n_clusters") >= 2, F.col("silhouette")))

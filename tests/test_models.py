@@ -145,3 +145,24 @@ def test_density_topics_find_planted_blobs(spark):
     small = [got[i] for i in range(100, 105)]
     assert max(set(big), key=big.count) == 0 and max(set(mid), key=mid.count) == 1
     assert all(t == -1 for t in small)
+
+
+def test_circle_silhouette_equals_brute_force(spark):
+    from test_vectors import brute_silhouette
+
+    rng = np.random.default_rng(11)
+    ang = np.concatenate([rng.uniform(0, 2 * np.pi, 60), [0.5, 0.5, 0.5, 3.0, 3.0]])
+    xy = np.c_[np.cos(ang), np.sin(ang)]
+    xy = np.vstack([xy, [[0.0, 0.0], [0.0, 0.0]]])
+    rows, labels = [], {}
+    for k in (2, 3, 5):
+        lab = rng.integers(0, k, len(xy))
+        lab[:k] = np.arange(k)
+        labels[k] = lab
+        for i, (x, y) in enumerate(xy):
+            rows.append(("d", k, int(lab[i]), float(x), float(y)))
+    df = spark.createDataFrame(rows, "dataset string, k int, cluster int, x double, y double")
+    for buckets in (3, 64, 4096):
+        got = {r.k: r.silhouette for r in cu.circle_silhouette(df, 5, buckets).collect()}
+        for k, lab in labels.items():
+            assert math.isclose(got[k], brute_silhouette(xy, lab), abs_tol=1e-9)
