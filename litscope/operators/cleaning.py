@@ -1,7 +1,7 @@
 """Cleaning landed paper records: missing values, titles, abstracts and author lines.
 
 ``clean_records`` is the cleaner job as one Spark projection.  Stop words and
-the noun lexicon are small reference tables; when they are small enough they
+the noun lexicon are small lookup tables; when they are small enough they
 are compiled into the expression (a hashed IN-set), otherwise the lemmas are
 looked up with a join on the distinct tokens, so a full-size lexicon never
 goes through the driver.

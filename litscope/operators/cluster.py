@@ -152,11 +152,13 @@ def weighted_kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int = 42, n_init
         for _ in range(max_iter):
             d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(2)
             lab = d2.argmin(1)
+            wsum = np.bincount(lab, weights=w, minlength=k)
+            sx = np.bincount(lab, weights=w * x[:, 0], minlength=k)
+            sy = np.bincount(lab, weights=w * x[:, 1], minlength=k)
             new = c.copy()
-            for j in range(k):
-                m = lab == j
-                if w[m].sum() > 0:
-                    new[j] = (x[m] * w[m, None]).sum(0) / w[m].sum()
+            filled = wsum > 0
+            new[filled, 0] = sx[filled] / wsum[filled]
+            new[filled, 1] = sy[filled] / wsum[filled]
             if np.allclose(new, c, rtol=0, atol=1e-12):
                 c = new
                 break
@@ -167,14 +169,28 @@ def weighted_kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int = 42, n_init
     return best_c, best_i
 
 
-def point_summary(points: DataFrame, bins: int = 4096) -> DataFrame:
-    """Weighted summary per (dataset, bin): points binned by angle, the origin in its own bin."""
+def point_summary(points: DataFrame, bins: int = 4096, exact_limit: int = 20_000) -> DataFrame:
+    """Weighted summary per dataset with a bounded number of rows.
+
+    Identical points are folded first.  A dataset with at most
+    ``exact_limit`` distinct points keeps them exactly (weights are their
+    multiplicities, so restarts on the summary are restarts on the data);
+    a larger one is binned by angle into ``bins`` bins plus one for the
+    origin.
+    """
+    distinct = points.groupBy("dataset", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    sizes = distinct.groupBy("dataset").agg(F.count(F.lit(1)).alias("_nd"))
     ang = F.atan2("y", "x")
     b = F.when((F.col("x") == 0) & (F.col("y") == 0), F.lit(-1)).otherwise(
         F.pmod(F.floor((ang + F.lit(math.pi)) / F.lit(2 * math.pi) * bins), F.lit(bins)).cast("int")
     )
-    return points.groupBy("dataset", b.alias("bin")).agg(
-        F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).cast("double").alias("w")
+    key = F.when(F.col("_nd") <= exact_limit, F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string"))
+                 ).otherwise(b.cast("string"))
+    keyed = distinct.join(F.broadcast(sizes), "dataset").select("dataset", key.alias("bin"), "x", "y", "w")
+    return keyed.groupBy("dataset", "bin").agg(
+        (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"),
+        (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("y"),
+        F.sum("w").alias("w"),
     )
 
 

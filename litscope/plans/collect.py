@@ -137,7 +137,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(done)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Equivalent SQL (DuckDB dialect, tables as views under their own names) stating
 # what the collection jobs return, used by the tests to check them.
 _WS_CHARS = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)" \
     "||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)" \

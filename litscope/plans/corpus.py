@@ -151,7 +151,7 @@ def records_csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | Non
     return back.select(F.col("record_id").cast("long").alias("record_id"), *RECORD_CSV_COLUMNS[1:])
 
 
-# Reference SQL (DuckDB dialect) for the missing-value rule.
+# Equivalent SQL (DuckDB dialect) for the missing-value rule.
 _MISSING_LIST = ", ".join("'" + s.replace("'", "''") + "'" for s in tx.MISSING_SPELLINGS)
 NORMALIZE_MISSING_SQL = "SELECT record_id, dataset, " + ", ".join(
     f"CASE WHEN {c} IS NULL OR {c} IN ({_MISSING_LIST}) THEN '' ELSE {c} END AS {c}" for c in cleaning.RECORD_TEXT_COLUMNS

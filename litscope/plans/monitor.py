@@ -79,7 +79,7 @@ def q_schema(spark: SparkSession):
     return responses.metadata_records(empty, "response_id").select(*meta_stream.FLAT_COLUMNS).schema
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Equivalent SQL (DuckDB dialect, tables as views under their own names) stating
 # what the request-log reports return, used by the tests to check the jobs.
 EVENTS_CTE = """
 WITH ev AS (

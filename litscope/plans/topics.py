@@ -23,22 +23,27 @@ def labelled_records(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = cleaned_corpus(spark, base_dir)
     content = F.concat(F.col("CleanedTitle"), F.lit(" "), F.col("CleanedAbstract")).alias("Content")
     docs = cleaned.select("record_id", "dataset", "CleanedTitle", content)
-    inputs = [table_path(base_dir, t) for t in ("paper_records", "paper_labels", "stop_words", "lexicon")]
     return reuse_stage(
-        spark, "labelled", inputs, (), lambda: tp.with_topics(docs, read_table(spark, base_dir, "paper_labels"))
+        spark, "labelled", _inputs(base_dir), (), lambda: tp.with_topics(docs, read_table(spark, base_dir, "paper_labels"))
     )
 
 
+def _inputs(base_dir: str) -> list[str]:
+    return [table_path(base_dir, t) for t in ("paper_records", "paper_labels", "stop_words", "lexicon")]
+
+
 def class_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tp.class_tfidf(labelled_records(spark, base_dir), 10)
+    """Ten best class TF-IDF terms per topic (computed once per run and shared by the topic reports)."""
+    return reuse_stage(spark, "class-tfidf", _inputs(base_dir), (10,),
+                       lambda: tp.class_tfidf(labelled_records(spark, base_dir), 10))
 
 
-def _info(docs: DataFrame) -> DataFrame:
-    return tp.topic_info(docs, tp.class_tfidf(docs, 10))
+def _info(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
+    return tp.topic_info(docs, class_tfidf(spark, base_dir))
 
 
 def topic_info(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _info(labelled_records(spark, base_dir))
+    return _info(spark, base_dir, labelled_records(spark, base_dir))
 
 
 def topic_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def topic_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def titles_by_topic(spark: SparkSession, base_dir: str, topic: int | str = 3) -> DataFrame:
     """CleanedTitle and TopicName of one topic's records ('all' keeps every record)."""
     docs = labelled_records(spark, base_dir)
-    named = tp.attach_topic_names(docs, _info(docs))
+    named = tp.attach_topic_names(docs, _info(spark, base_dir, docs))
     if str(topic) != "all":
         named = named.where(F.col("Topic") == int(topic))
     return named.select("record_id", "CleanedTitle", "TopicName")
@@ -67,14 +72,14 @@ def write_titles_by_topic(spark: SparkSession, base_dir: str, out_dir: str, topi
 
 def attach_topic_names(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = labelled_records(spark, base_dir)
-    return tp.attach_topic_names(docs, _info(docs)).select("record_id", "Topic", "TopicName")
+    return tp.attach_topic_names(docs, _info(spark, base_dir, docs)).select("record_id", "Topic", "TopicName")
 
 
 def build_content(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.build_content(cleaned_corpus(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) for the topic shares of labelled records.
+# Equivalent SQL (DuckDB dialect) for the topic shares of labelled records.
 TOPIC_DISTRIBUTION_SQL = """
 WITH t AS (SELECT coalesce(l.field, -1)::INT AS topic FROM paper_records r LEFT JOIN paper_labels l USING (record_id)),
 c AS (SELECT topic, count(*) AS n FROM t GROUP BY topic)

@@ -42,7 +42,7 @@ def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return vo.silhouette(points).select("silhouette", "n_points", "n_clusters")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Equivalent SQL (DuckDB dialect, tables as views under their own names) stating
 # what the vector-table jobs return, used by the tests to check them.
 L2_NORMALIZE_SQL = """
 SELECT vec_id,

@@ -167,7 +167,25 @@ def test_records_csv_roundtrip_is_exact(spark, odd_dir, tmp_path):
 def test_csv_reader_ignores_byte_order_mark(spark, tmp_path):
     from litscope.sources import csv_io
 
+    # Made-up CSV file with a byte-order mark, a quoted newline and doubled quotes.
     path = tmp_path / "bom.csv"
     path.write_bytes('﻿Title,Authors\n" Soil, ""maps""\nrain",A Reed\n'.encode("utf-8"))
     rows = csv_io.read_records(spark, str(path), ["Title", "Authors"]).collect()
     assert [tuple(r) for r in rows] == [(' Soil, "maps"\nrain', "A Reed")]
+
+
+def test_cleaned_csv_to_json_keeps_strings(spark, tmp_path):
+    import json as _json
+
+    from litscope.sources import csv_io, json_io
+
+    # Made-up cleaned rows, one with a missing year and a quoted comma.
+    rows = [("T, one", "A", "t one", "a", "", "V", "P", 2020, "d"), ("T2", "B", "", "b", "x", "", "", None, "")]
+    cols = json_io.EXPORT_COLUMNS
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'int' if c == 'Year' else 'string'}" for c in cols))
+    csv_io.write_records(df, str(tmp_path / "csv"), cols, quote_all=True)
+    json_io.csv_to_json(spark, str(tmp_path / "csv"), str(tmp_path / "json"), cols)
+    got = [_json.loads(line) for p in (tmp_path / "json").glob("part-*") for line in p.read_text().splitlines()]
+    got = sorted(got, key=lambda o: o["Title"])
+    assert got[0] == dict(zip(cols, ["T, one", "A", "t one", "a", "", "V", "P", "2020", "d"]))
+    assert got[1]["Year"] == "" and list(got[1]) == cols

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL states (DuckDB over the same tables)."""
+"""Each job with equivalent SQL returns exactly what the SQL states (DuckDB over the same tables)."""
 
 import datetime
 import math
@@ -67,7 +67,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, tables, name, job, sql):
+def test_job_equals_equivalent_sql(spark, tables, name, job, sql):
     d, con = tables
     got = _rows(job(spark, d).collect())
     exp = _rows(con.execute(sql).fetchall())

@@ -2,7 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import reference_text as ref
+import plain_text_rules as ref
 from litscope.functions import text as tx
 from litscope.operators import cleaning
 
@@ -29,7 +29,7 @@ def run_col(spark, values, fn):
     return [r[0] for r in df.orderBy("id").select(fn(F.col("t"))).collect()]
 
 
-def test_tokenize_matches_reference(spark):
+def test_tokenize_matches_plain_rules(spark):
     got = run_col(spark, TRICKY, tx.tokenize)
     assert got == [ref.tokenize(t) for t in TRICKY]
 
@@ -116,7 +116,7 @@ def test_unigrams_and_bigrams(spark):
     assert rows[1][0] == [] and rows[1][1] == []
 
 
-def test_clean_corpus_matches_reference_on_odd_rows(spark, odd_dir):
+def test_clean_corpus_matches_plain_rules_on_odd_rows(spark, odd_dir):
     from litscope.plans import corpus
 
     got = {r["record_id"]: r for r in corpus.clean_corpus(spark, odd_dir).collect()}
