@@ -150,7 +150,13 @@ def lemma(t: Column, lex: Lexicon) -> Column:
     valid = lex.valid
     good = F.filter(cands, lambda c: c.isNotNull() & c.isin(valid))
     best = F.sort_array(F.transform(good, lambda c: F.struct(F.length(c).alias("n"), c.alias("w"))))
-    return F.coalesce(F.try_element_at(best, F.lit(1))["w"], t)
+    full = F.coalesce(F.try_element_at(best, F.lit(1))["w"], t)
+    # Every suffix rule ends in "s" or "men"; a token with neither ending and
+    # no irregular form has itself as its only candidate, so it maps to itself.
+    plain = ~t.endswith("s") & ~t.endswith("men")
+    if lex.exceptions:
+        plain = plain & ~t.isin(sorted(lex.exceptions))
+    return F.when(plain, t).otherwise(full)
 
 
 def lemmatize(tokens: Column | str, lex: Lexicon) -> Column:
