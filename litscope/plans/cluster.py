@@ -100,7 +100,6 @@ def cluster_titles(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def cluster_sizes(assigned: DataFrame, cents: DataFrame) -> DataFrame:
     """Size and percentage of every cluster 0..k-1 of each dataset's final fit."""
-    per = []
     for_ds = assigned.select("dataset", "k").distinct()
     grid = for_ds.select("dataset", "k", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("cluster"))
     counts = assigned.groupBy("dataset", "cluster").agg(F.count(F.lit(1)).alias("size"))
@@ -110,6 +109,12 @@ def cluster_sizes(assigned: DataFrame, cents: DataFrame) -> DataFrame:
     return per.select("dataset", F.col("cluster").cast("int"), size.alias("size"), (F.lit(100.0) * size / F.col("_n")).alias("pct"))
 
 
+def final_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and percentage of every cluster of each dataset's final title clustering."""
+    _, assigned, cents = _final_fit(spark, base_dir)
+    return cluster_sizes(assigned, cents)
+
+
 def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scatter-plot data: each record's 2-D point and cluster, plus one row per centroid."""
     _, assigned, cents = _final_fit(spark, base_dir)
