@@ -78,8 +78,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     splits and are left alone, so no extra shuffle is added at scale.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if parts < target:
         return df.repartition(target)
     return df
 
