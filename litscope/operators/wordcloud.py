@@ -76,9 +76,9 @@ def word_cloud_weights(docs: DataFrame, stop_words: Iterable[str], text_col: str
         .join(std_map.withColumnRenamed("word", "b").withColumnRenamed("std", "sb"), [by, "b"], "left")
     )
     bi_folded = _fold_plurals(bi.select(by, "word", "count"), "word", by).groupBy(by, "std").agg(
-        F.sum("count").alias("count"), F.first("word").alias("_w")
+        F.sum("count").alias("count"), F.min("word").alias("_w")
     )
-    pair_words = bi.groupBy(by, "word").agg(F.first("sa").alias("sa"), F.first("sb").alias("sb"))
+    pair_words = bi.groupBy(by, "word").agg(F.min("sa").alias("sa"), F.min("sb").alias("sb"))
     bi_folded = bi_folded.join(pair_words.withColumnRenamed("word", "_w"), [by, "_w"], "left")
 
     c1 = uni.select(by, F.col("std").alias("sa"), F.col("count").alias("c1"))

@@ -98,3 +98,73 @@ def test_word_cloud_folds_plurals_and_scales(spark):
     assert "2020" not in got and "maps" not in got and "map" in got
     assert max(got.values()) == 1.0
     assert np.all(np.array(list(got.values())) > 0)
+
+
+def _plain_cloud(titles, stop, max_words=200, threshold=30.0):
+    import regex
+
+    docs = []
+    for t in titles:
+        ws = regex.findall(r"[\p{L}\p{N}_][\p{L}\p{N}_']+", t)
+        ws = [w[:-2] if w.lower().endswith("'s") else w for w in ws]
+        docs.append([w for w in ws if not regex.fullmatch(r"\p{Nd}+", w)])
+    uni = [w for d in docs for w in d if w.lower() not in stop]
+    pairs = [f"{a} {b}" for d in docs for a, b in zip(d, d[1:]) if a.lower() not in stop and b.lower() not in stop]
+
+    def fold(tokens):
+        counts = Counter(tokens)
+        std = {w: w for w in counts}
+        for w in sorted(counts):
+            if w.endswith("s") and not w.endswith("ss") and w[:-1] in counts:
+                std[w] = w[:-1]
+        out = Counter()
+        for w, c in counts.items():
+            out[std[w]] += c
+        return out, std
+
+    cu, std = fold(uni)
+    cb, _ = fold(pairs)
+    orig = dict(cu)
+    n = len(uni)
+
+    def ll(k, nn, x):
+        return math.log(max(x, 1e-10)) * k + math.log(max(1 - x, 1e-10)) * (nn - k)
+
+    for bs, c in cb.items():
+        a, b = bs.split(" ")
+        w1, w2 = std.get(a, a), std.get(b, b)
+        c1, c2 = orig[w1], orig[w2]
+        if n <= c1 or n <= c2:
+            score = 0.0
+        else:
+            p, p1, p2 = c2 / n, c / c1, (c2 - c) / (n - c1)
+            score = -2 * (ll(c, c1, p) + ll(c2 - c, n - c1, p) - ll(c, c1, p1) - ll(c2 - c, n - c1, p2))
+        if score > threshold:
+            cu[w1] -= c
+            cu[w2] -= c
+            cu[bs] = c
+    kept = sorted(((w, c) for w, c in cu.items() if c > 0), key=lambda wc: (-wc[1], wc[0]))[:max_words]
+    top = kept[0][1]
+    return {w: c / top for w, c in kept}
+
+
+def test_word_cloud_equals_plain_algorithm(spark):
+    rng = np.random.default_rng(2)
+    vocab = ["model", "models", "soil", "rain", "deep", "learning", "of", "the", "graph", "graphs", "class"]
+    titles = []
+    for i in range(300):
+        words = list(rng.choice(vocab, size=rng.integers(0, 7)))
+        if i % 3 == 0:
+            words = ["deep", "learning"] + words
+        if i % 7 == 0:
+            words.append("2020")
+        if i % 11 == 0:
+            words.append("model's")
+        titles.append(" ".join(words))
+    df = spark.createDataFrame([(i, "d", t) for i, t in enumerate(titles)], "record_id long, dataset string, CleanedTitle string")
+    got = {r.word: r.weight for r in wordcloud.word_cloud_weights(df, ["of", "the"], max_words=8).collect()}
+    exp = _plain_cloud(titles, {"of", "the"}, max_words=8)
+    assert got.keys() == exp.keys()
+    for w in exp:
+        assert math.isclose(got[w], exp[w])
+    assert "deep learning" in got
