@@ -35,6 +35,15 @@ def embed_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return em.embed(cleaned, "CleanedTitle").select("record_id", "dataset", "embedding")
 
 
+def embedding_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First five cleaned titles per dataset (50 characters) with the first 10 values of their vectors."""
+    from litscope.operators import stats
+
+    cleaned = cleaned_corpus(spark, base_dir).select("record_id", "dataset", "CleanedTitle")
+    first = stats.first_rows(cleaned, 5).drop("rank")
+    return stats.vector_preview(em.embed(first, "CleanedTitle"), "CleanedTitle", "embedding")
+
+
 def mean_pool(spark: SparkSession, base_dir: str, batch_size: int = 16) -> DataFrame:
     """Each cleaned title's vector as the plain mean over its padded batch.
 
