@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscope.functions import vectors as vf
 from litscope.operators import density as dn
 from litscope.operators import embed as em
 from litscope.operators import topics as tp
