@@ -156,3 +156,15 @@ _MISSING_LIST = ", ".join("'" + s.replace("'", "''") + "'" for s in tx.MISSING_S
 NORMALIZE_MISSING_SQL = "SELECT record_id, dataset, " + ", ".join(
     f"CASE WHEN {c} IS NULL OR {c} IN ({_MISSING_LIST}) THEN '' ELSE {c} END AS {c}" for c in cleaning.RECORD_TEXT_COLUMNS
 ) + " FROM paper_records"
+
+# Equivalent SQL (DuckDB dialect) for the author-line cleaning; the white-space
+# class lists Unicode white space and the ASCII information separators.
+_SQL_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+CLEAN_AUTHORS_SQL = f"""
+WITH a AS (SELECT record_id,
+  CASE WHEN authors IS NULL OR authors IN ({_MISSING_LIST}) THEN '' ELSE authors END AS t FROM paper_records),
+s1 AS (SELECT record_id, regexp_replace(t, ',?{_SQL_WS}*-{_SQL_WS}*[^,]+', '', 'g') AS t FROM a),
+s2 AS (SELECT record_id, regexp_replace(t, '\\.{{2,}}', '', 'g') AS t FROM s1),
+s3 AS (SELECT record_id, regexp_replace(t, '{_SQL_WS}+', ' ', 'g') AS t FROM s2)
+SELECT record_id, regexp_replace(t, '^ | $', '', 'g') AS cleaned_authors FROM s3
+"""
