@@ -168,3 +168,22 @@ s2 AS (SELECT record_id, regexp_replace(t, '\\.{{2,}}', '', 'g') AS t FROM s1),
 s3 AS (SELECT record_id, regexp_replace(t, '{_SQL_WS}+', ' ', 'g') AS t FROM s2)
 SELECT record_id, regexp_replace(t, '^ | $', '', 'g') AS cleaned_authors FROM s3
 """
+
+# Equivalent SQL (DuckDB dialect) for the title tokenizer.  RE2 has no
+# look-ahead, so the trailing-period and clitic rewrites capture the white
+# space after the word and run twice (each pass can skip every other word).
+_SQL_NWS = _SQL_WS[:-1].replace("[", "[^", 1)
+_PERIOD = f"(^|{_SQL_WS})({_SQL_NWS}.]{{2,}}|{_SQL_NWS}.\\pL])\\.({_SQL_WS}|$)"
+_CLITIC = f"(''s|''m|''d|''re|''ve|''ll|n''t)({_SQL_WS}|$)"
+TOKENIZE_TITLES_SQL = f"""
+WITH t0 AS (SELECT record_id, lower(coalesce(title, '')) AS t FROM paper_records),
+t1 AS (SELECT record_id, regexp_replace(t, '(^|{_SQL_WS[:-1]}(\\[{{])"', '\\1 `` ', 'g') AS t FROM t0),
+t2 AS (SELECT record_id, replace(t, '"', ' '''' ') AS t FROM t1),
+t3 AS (SELECT record_id, regexp_replace(t, '([,;:?!()\\[\\]{{}}&%$#@])', ' \\1 ', 'g') AS t FROM t2),
+t4 AS (SELECT record_id, regexp_replace(t, '(\\.{{2,}}|-{{2,}})', ' \\1 ', 'g') AS t FROM t3),
+t5 AS (SELECT record_id, regexp_replace(regexp_replace(t, '{_PERIOD}', '\\1\\2 .\\3', 'g'),
+                                         '{_PERIOD}', '\\1\\2 .\\3', 'g') AS t FROM t4),
+t6 AS (SELECT record_id, regexp_replace(regexp_replace(t, '{_CLITIC}', ' \\1\\2', 'g'),
+                                         '{_CLITIC}', ' \\1\\2', 'g') AS t FROM t5)
+SELECT record_id, list_filter(regexp_split_to_array(t, '{_SQL_WS}+'), lambda x: x <> '') AS tokens FROM t6
+"""

@@ -15,6 +15,7 @@ TABLES = ["search_queries", "lexicon", "stop_words", "result_pages", "serp_respo
 CASES = [
     ("normalize_missing", corpus.normalize_missing, corpus.NORMALIZE_MISSING_SQL),
     ("clean_authors", corpus.clean_authors, corpus.CLEAN_AUTHORS_SQL),
+    ("tokenize_titles", corpus.tokenize_titles, corpus.TOKENIZE_TITLES_SQL),
     ("query_list", collect.query_list, collect.QUERY_LIST_SQL),
     ("page_request_plan", collect.page_request_plan, collect.PAGE_REQUEST_PLAN_SQL),
     ("collect_search_titles", collect.collect_search_titles, collect.COLLECT_SEARCH_TITLES_SQL),
