@@ -145,3 +145,22 @@ def test_year_rule(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, y string")
     got = [r[0] for r in df.orderBy("id").select(cleaning.year_int("y")).collect()]
     assert got == [2019, 2019, None, None, None, None, 2020]
+
+
+def test_json_exports_keep_order_and_types(spark, odd_dir):
+    import json
+
+    from litscope.plans import corpus
+
+    keys = ["Title", "Authors", "CleanedTitle", "CleanedAuthors", "CleanedAbstract", "Venue", "Publisher", "Year", "DOI"]
+    cleaned = {r.record_id: r for r in corpus.clean_corpus(spark, odd_dir).collect()}
+    for r in corpus.export_json(spark, odd_dir).collect():
+        obj = json.loads(r.json)
+        assert list(obj) == keys and all(isinstance(v, str) for v in obj.values())
+        year = cleaned[r.record_id].Year
+        assert obj["Year"] == ("" if year is None else str(year))
+    for r in corpus.records_json(spark, odd_dir).collect():
+        obj = json.loads(r.json)
+        assert list(obj) == keys
+        assert obj["Year"] is None or isinstance(obj["Year"], int)
+        assert obj["Year"] == cleaned[r.record_id].Year
