@@ -168,3 +168,27 @@ def test_word_cloud_equals_plain_algorithm(spark):
     for w in exp:
         assert math.isclose(got[w], exp[w])
     assert "deep learning" in got
+
+
+def test_first_rows_and_empty_vocabulary_error(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import AnalysisException
+
+    from litscope.operators import stats
+    from litscope.plans.features import vectorize_summary
+
+    # Made-up records: dataset "b" has only titles without vectorizer terms.
+    rows = [(i, "a", f"title {i} words") for i in range(8)] + [(100, "b", "x"), (101, "b", "")]
+    df = spark.createDataFrame(rows, "record_id long, dataset string, CleanedTitle string")
+    first = stats.first_rows(df, 5).collect()
+    assert sorted((r.dataset, r.rank, r.record_id) for r in first) == [("a", i + 1, i) for i in range(5)] + [
+        ("b", 1, 100), ("b", 2, 101)]
+    terms = tm.doc_terms(df, "CleanedTitle")
+    vocab = tm.fit_vocabulary(terms, 1000)
+    summary = vectorize_summary(terms, vocab, tm.tfidf(terms, vocab))
+    with pytest.raises((PySparkException, AnalysisException, Exception)) as err:
+        summary.collect()
+    assert "empty vocabulary" in str(err.value)
+    ok = summary.where("dataset = 'a'").first()
+    assert ok.n_docs == 8 and ok.vocab_size == 2 and ok.top_terms == "title, words" and ok.nnz == 16
