@@ -126,3 +126,26 @@ def topic_modeling(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         info.write.mode("overwrite").parquet(os.path.join(out_dir, "topic_info"))
         csv_io.write_records(out, os.path.join(out_dir, "titles_all"), ["CleanedTitle", "TopicName"])
     return out
+
+
+def topic_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per density topic: records, labelled records, the most common field label and its share.
+
+    A quality signal for the density topics: fields are independent labels,
+    so a high share means a topic gathers records of one field.
+    """
+    from litscope.sources.tables import read_table
+
+    topics = _merged(spark, base_dir).select("record_id", "Topic")
+    labels = read_table(spark, base_dir, "paper_labels").select("record_id", "field")
+    sizes = topics.groupBy("Topic").agg(F.count(F.lit(1)).alias("records"))
+    per_field = topics.join(labels, "record_id").groupBy("Topic", "field").agg(F.count(F.lit(1)).alias("n"))
+    best = per_field.groupBy("Topic").agg(
+        F.sum("n").alias("labelled"),
+        F.max_by("field", F.struct("n", -F.col("field"))).alias("top_field"),
+        F.max("n").alias("top_n"),
+    )
+    return sizes.join(best, "Topic", "left").select(
+        "Topic", "records", F.coalesce("labelled", F.lit(0)).alias("labelled"), "top_field",
+        F.when(F.col("labelled") > 0, F.col("top_n") / F.col("labelled")).alias("top_share"),
+    )
