@@ -166,3 +166,15 @@ def test_circle_silhouette_equals_brute_force(spark):
         got = {r.k: r.silhouette for r in cu.circle_silhouette(df, 5, buckets).collect()}
         for k, lab in labels.items():
             assert math.isclose(got[k], brute_silhouette(xy, lab), abs_tol=1e-9)
+
+
+def test_whole_run_writes_every_stage(spark, odd_dir, tmp_path):
+    import os
+
+    from litscope.plans import run
+
+    stages = {r.stage: r.rows for r in run.end_to_end_run(spark, odd_dir, str(tmp_path / "run")).collect()}
+    assert set(stages) == {"titles", "cleaned", "corpus_stats", "vocabulary", "tfidf", "topic_info", "export_json"}
+    assert stages["cleaned"] == stages["export_json"] >= 950
+    assert all(v > 0 for v in stages.values())
+    assert os.path.isdir(tmp_path / "run" / "cleaned")
