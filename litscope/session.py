@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "litscope",
@@ -35,17 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared (distributed) folder there; it is read from the
-    session.  Only a local session without the setting (as in tests) gets a
-    private folder, recorded in the session so that later calls agree; a
-    cluster session without it is an error, since executors on other
-    machines could not read a driver-local folder.
+    session.  Only a local session without the setting gets a private folder,
+    remembered per application so that later calls agree; a cluster session
+    without it is an error, since executors on other machines could not read a
+    driver-local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="litscope-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app) or _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="litscope-ckpt-"))
     spark.sparkContext.setCheckpointDir(root)
     return root
 
