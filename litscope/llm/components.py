@@ -1,0 +1,32 @@
+"""Connected components of a graph held as a DataFrame of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from litscope.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node of the edges (a, b); a component is named by its smallest node.
+
+    Large-star and small-star steps in turn hang every node on the smallest
+    node that it knows of, until nothing changes.  Each round is written to the
+    checkpoint folder, so a lost executor costs one round at most.
+    """
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = materialize(edges, "links"), None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        large = (both.join(lowest, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("low", "a").alias("b")))
+        large = large.union(lowest.where("low < a").select("a", F.col("low").alias("b"))).distinct()
+        small = large.groupBy("a").agg(F.min("b").alias("low"))
+        edges = materialize(large.join(small, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct(), "links")
+        after = edges.agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(a, b))").alias("h")).first()
+        if after == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        before = after

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscope.llm import language_spans, line_quality, packing, personal_data, pieces, sharding
+from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, sharding
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +62,9 @@ def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFra
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
+    joined = jaccard_join.join_similar(read_documents(spark, tables_dir), words=3, similarity=Fraction(9, 10))
+    return joined.select("doc_id", "n_shingles", "component_id")
