@@ -13,8 +13,13 @@ A signature of cells without shingles says nothing, yet many sets would share
 it.  Spare partitions make similar sets agree in several, so a set can leave
 such signatures out if fewer of its partitions have one than agree.
 
-Sets that share signatures are compared exactly: first each with one of its
-partners, then those pairs that still lie in different groups.
+Sets that share a signature are compared exactly, but not all with each other:
+every set is compared with the hub, the one of them that shares most signatures
+elsewhere.  Two sets of which one is not similar to the hub can only be similar
+if they differ from it in a common shingle.  The common differences therefore
+take the place of the signatures, and the search goes on among their sets until
+no group of them lies in several components.  Large families of near copies
+thus need about one comparison for each copy, not one for each pair.
 """
 
 from __future__ import annotations
@@ -151,7 +156,7 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
 
 
 def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
-    """(signature, shingles, leader) of every set that shares a signature; the leader is the smallest set with it."""
+    """(signature, shingles) of every set that shares a signature with another."""
 
     def find(parts: list[bytes]) -> pa.RecordBatch:
         marks, owners = (np.concatenate([np.frombuffer(p, U).reshape(2, -1)[i] for p in parts]) for i in (0, 1))
@@ -167,9 +172,8 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
         marks, owners = marks[new], owners[new]
         starts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[:len(marks)])
         sizes = np.diff(starts, append=len(marks))
-        leaders, several = np.repeat(owners[starts], sizes), np.repeat(sizes > 1, sizes)
-        return pa.RecordBatch.from_arrays([pa.array(x[several].view(np.int64)) for x in (marks, owners, leaders)],
-                                          names=["signature", "shingles", "leader"])
+        several = np.repeat(sizes > 1, sizes)
+        return pa.RecordBatch.from_arrays([pa.array(x[several].view(np.int64)) for x in (marks, owners)], names=["signature", "shingles"])
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []
@@ -184,33 +188,94 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
             yield find(parts)
 
     return (blocks.select("bucket", "block").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(group, "signature bigint, shingles bigint, leader bigint"))
+            .mapInArrow(group, "signature bigint, shingles bigint"))
+
+
+def paired_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Row ranges of a batch of (hub, shingles, hub's text, text), with the sets of both texts."""
+    sides = [utf8(batch.column(i)) for i in (2, 3)]
+    for first, last in slices(np.diff(sides[0][1]) + np.diff(sides[1][1]) + LEAST, SLICE):
+        parts = [(raw, offsets[first:last + 1]) for raw, offsets in sides]
+        yield first, last, [shingle_sets(raw[at[0]:at[-1]], at - at[0], words) for raw, at in parts]
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    hubs = texts.select(F.col("shingles").alias("hub"), F.col("text").alias("hub_text"))
+    return pairs.join(hubs, "hub").join(texts, "shingles").select("hub", "shingles", "hub_text", "text")
 
 
 def compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) of sets, with ``similar``: whether the texts' sets reach the similarity."""
+    """The pairs (hub, shingles), with ``similar``: whether their sets reach the similarity."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [utf8(batch.column(i)) for i in (2, 3)]
-            sizes = np.diff(sides[0][1]) + np.diff(sides[1][1])
-            for first, last in slices(sizes + LEAST, SLICE):
-                sets = []
-                for raw, offsets in sides:
-                    at = offsets[first:last + 1]
-                    sets.append(shingle_sets(raw[at[0]:at[-1]], at - at[0], words))
-                together = np.sort(np.concatenate([s[0] for s in sets]))
+            for first, last, sets in paired_sets(batch, words):
+                together = np.sort(np.concatenate([keys for keys, _ in sets]))
                 common = together[1:][together[1:] == together[:-1]]
                 common = np.bincount((common >> U(HASH_BITS)).astype(np.int64), minlength=last - first)
                 union = sets[0][1] + sets[1][1] - common
                 similar = common * similarity.denominator >= union * similarity.numerator
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first), pa.array(similar)],
-                                                 names=["a", "b", "similar"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, last - first) for i in (0, 1)), pa.array(similar)],
+                                                 names=["hub", "shingles", "similar"])
+
+    return with_texts(pairs, texts).mapInArrow(test, "hub bigint, shingles bigint, similar boolean")
+
+
+def differences(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(signature, shingles): a hash of the hub and of each shingle that only one set of the pair has."""
 
-    left = texts.select(F.col("shingles").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("shingles").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(test, "a bigint, b bigint, similar boolean"))
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hubs = batch.column(0).to_numpy().view(U)
+            own = batch.column(1).to_numpy()
+            for first, _, sets in paired_sets(batch, words):
+                keys, times = np.unique(np.concatenate([keys for keys, _ in sets]), return_counts=True)
+                keys = keys[times == 1]
+                rows = first + (keys >> U(HASH_BITS)).astype(np.int64)
+                marks = mix(mix(hubs[rows]) + (keys & U((1 << HASH_BITS) - 1)))
+                yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(own[rows])], names=["signature", "shingles"])
+
+    return with_texts(pairs, texts).mapInArrow(differ, "signature bigint, shingles bigint")
+
+
+def link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: Fraction, rounds: int = 4) -> DataFrame:
+    """(node, component) of the sets that are similar to another one, given the signatures that they share.
+
+    Once no more pairs are left than a few for each set, or after ``rounds``
+    rounds, they are compared one by one.
+    """
+    tested = None
+    while True:
+        weights = shared.groupBy("shingles").agg(F.count("*").alias("weight"))
+        hubs = (shared.join(weights, "shingles").groupBy("signature")
+                .agg(F.max(F.struct("weight", "shingles")).alias("top")).select("signature", F.col("top.shingles").alias("hub")))
+        members = materialize(shared.join(hubs, "signature").where("shingles <> hub"), "members")
+        pairs = members.select("hub", "shingles").distinct()
+        if tested is not None:
+            pairs = pairs.join(tested.select("hub", "shingles"), ["hub", "shingles"], "left_anti")
+        new = materialize(compare(pairs, texts, words, similarity), "tested")
+        tested = new if tested is None else tested.union(new)
+        groups = connected_components(tested.where("similar").select(F.col("hub").alias("a"), F.col("shingles").alias("b")))
+        placed = members.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
+        apart = F.min("component") != F.max("component")
+        mixed = placed.groupBy("signature").agg(apart.alias("apart"), F.count("*").alias("n")).where("apart")
+        unsettled = materialize(placed.join(mixed, "signature"), "unsettled")
+        left, sets = unsettled.agg(F.sum("n"), F.approx_count_distinct("shingles")).first()
+        if not sets:
+            return groups
+        rounds -= 1
+        if not rounds or left <= 16 * sets:
+            break
+        marks = materialize(differences(unsettled.select("hub", "shingles").distinct(), texts, words), "differences")
+        grouped = marks.join(unsettled.select("shingles", "component").distinct(), "shingles")
+        mixed = grouped.groupBy("signature").agg(apart.alias("apart")).where("apart").select("signature")
+        shared = materialize(marks.join(mixed, "signature").distinct(), "shared")
+        if shared.isEmpty():
+            return groups
+    one, other = (unsettled.select("signature", F.col("shingles").alias(name), F.col("component").alias(f"{name}_group")) for name in ("hub", "shingles"))
+    rest = one.join(other, "signature").where("hub < shingles and hub_group <> shingles_group").select("hub", "shingles").distinct()
+    more = compare(rest, texts, words, similarity).where("similar")
+    return connected_components(tested.where("similar").union(more).select(F.col("hub").alias("a"), F.col("shingles").alias("b")))
 
 
 def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(8, 10), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,22 +301,7 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
                       F.col("id").eqNullSafe(F.col("one")) & (F.col("key") == F.col("of")))
     texts = materialize(texts.select("shingles", "text").dropDuplicates(["shingles"]), "texts")
 
-    first = shared.where("shingles <> leader").groupBy(F.col("shingles").alias("b")).agg(F.min("leader").alias("a"))
-    tested = materialize(compare(first.select("a", "b"), texts, words, similarity), "tested")
-    groups = connected_components(tested.where("similar").select("a", "b"))
-
-    placed = (shared.select("signature", "shingles").join(groups.withColumnRenamed("node", "shingles"), "shingles", "left")
-              .select("signature", "shingles", F.coalesce("component", "shingles").alias("component")))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
-    open_sets = materialize(placed.join(mixed, "signature"), "open")
-    rest = (open_sets.select("signature", F.col("shingles").alias("a"), F.col("component").alias("group_a"))
-            .join(open_sets.select("signature", F.col("shingles").alias("b"), F.col("component").alias("group_b")), "signature")
-            .where("a < b and group_a <> group_b").select("a", "b").distinct()
-            .join(tested.select("a", "b"), ["a", "b"], "left_anti"))
-    more = materialize(compare(rest, texts, words, similarity), "tested")
-    links = tested.union(more).where("similar").select("a", "b")
-    groups = connected_components(links)
-
+    groups = link_sets(shared, texts, words, similarity)
     member = sets.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left").select(
         "id", "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "shingles")).alias("component"))
     smallest = member.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
