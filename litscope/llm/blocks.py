@@ -44,3 +44,26 @@ def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows that agree in the first ``keys`` columns (integers without nulls)."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = [batch.column(i).to_numpy() for i in range(keys)]
+        new = np.zeros(len(batch) - 1, bool)
+        for v in values:
+            new |= v[1:] != v[:-1]
+        if rest and any(rest[-1].column(i)[-1].as_py() != v[0] for i, v in enumerate(values)):
+            yield pa.concat_batches(rest)
+            rest = []
+        edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(batch)]
+        for first, last in zip(edges, edges[1:], strict=False):
+            rest.append(batch.slice(first, last - first))
+            if last < len(batch):
+                yield pa.concat_batches(rest)
+                rest = []
+    if rest:
+        yield pa.concat_batches(rest)

@@ -13,13 +13,12 @@ A signature of cells without shingles says nothing, yet many sets would share
 it.  Spare partitions make similar sets agree in several, so a set can leave
 such signatures out if fewer of its partitions have one than agree.
 
-Sets that share a signature are compared exactly, but not all with each other:
-every set is compared with the hub, the one of them that shares most signatures
-elsewhere.  Two sets of which one is not similar to the hub can only be similar
-if they differ from it in a common shingle.  The common differences therefore
-take the place of the signatures, and the search goes on among their sets until
-no group of them lies in several components.  Large families of near copies
-thus need about one comparison for each copy, not one for each pair.
+Sets that share a signature are compared exactly, but not all with each other.
+First each is compared with the hub, the one of them that shares signatures with
+most others; that joins most families of near copies.  What then still shares a
+signature across components is sifted by sketches: a sketch has the parities of
+the shingles' counts in 1,024 cells, and two sets differ in at least as many
+shingles as their sketches in cells.  Only pairs that pass are compared.
 """
 
 from __future__ import annotations
@@ -35,13 +34,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.llm.blocks import gather, slices, utf8
+from litscope.llm.blocks import gather, slices, sorted_groups, utf8
 from litscope.llm.columns import text_key
 from litscope.llm.components import connected_components
 from litscope.llm.shingles import HASH_BITS, MOST_TEXTS, U, mix, shingle_sets
 from litscope.session import materialize, ship_package
 
 SLICE = 1 << 20
+#: Cells of a sketch, and most sets of a block that are compared by sketch at once.
+CELLS, BLOCK = 1024, 1024
 #: Bytes that a text counts as besides its own, so that no slice holds more than MOST_TEXTS.
 LEAST = SLICE // MOST_TEXTS + 1
 LARGEST = 1 << 40
@@ -109,11 +110,18 @@ def signatures(keys: np.ndarray, counts: np.ndarray, bands: list[Band]) -> tuple
     return np.concatenate(made), np.concatenate(owners)
 
 
+def sketches_of(keys: np.ndarray, sets: int) -> pa.Array:
+    """For each set, the parity of its shingles in each of ``CELLS`` cells."""
+    cells = (keys >> U(HASH_BITS)).astype(np.int64) * CELLS + (mix(keys & U((1 << HASH_BITS) - 1)) & U(CELLS - 1)).astype(np.int64)
+    odd = np.bincount(cells, minlength=sets * CELLS).reshape(sets, CELLS) & 1
+    return pa.array([row.tobytes() for row in np.packbits(odd.astype(np.uint8), axis=1)], pa.binary())
+
+
 BLOCKS_SCHEMA = "id bigint, key struct<hash:bigint,crc:bigint,bytes:bigint>, n int, shingles bigint, bucket int, block binary"
 
 
 def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -> DataFrame:
-    """Two kinds of rows: per document the size and hash of its set, and per bucket a block of signatures.
+    """Two kinds of rows: per document the size, hash and sketch of its set, and per bucket a block of signatures.
 
     A block holds the signatures of a batch's distinct sets that fall into the
     bucket: their number, the signatures, and the hashes of their sets.
@@ -137,7 +145,7 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
                 n = last - first
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), batch.column(1).slice(first, n).cast(key_type), pa.array(counts.astype(np.int32)),
-                     pa.array(sets.view(np.int64)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
+                     pa.array(sets.view(np.int64)), pa.nulls(n, pa.int32()), sketches_of(keys, n)], names=names)
                 marks, owners = signatures(keys, counts, bands)
                 kept.append([marks, sets[owners]])
             if not kept:
@@ -156,7 +164,7 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
 
 
 def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
-    """(signature, shingles) of every set that shares a signature with another."""
+    """(signature, shingles, sets) of every set that shares a signature; ``sets`` counts those that do."""
 
     def find(parts: list[bytes]) -> pa.RecordBatch:
         marks, owners = (np.concatenate([np.frombuffer(p, U).reshape(2, -1)[i] for p in parts]) for i in (0, 1))
@@ -173,7 +181,8 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
         starts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[:len(marks)])
         sizes = np.diff(starts, append=len(marks))
         several = np.repeat(sizes > 1, sizes)
-        return pa.RecordBatch.from_arrays([pa.array(x[several].view(np.int64)) for x in (marks, owners)], names=["signature", "shingles"])
+        return pa.RecordBatch.from_arrays([pa.array(x[several].view(np.int64)) for x in (marks, owners, np.repeat(sizes, sizes))],
+                                          names=["signature", "shingles", "sets"])
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []
@@ -188,7 +197,7 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
             yield find(parts)
 
     return (blocks.select("bucket", "block").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(group, "signature bigint, shingles bigint"))
+            .mapInArrow(group, "signature bigint, shingles bigint, sets bigint"))
 
 
 def paired_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
@@ -221,61 +230,57 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction
     return with_texts(pairs, texts).mapInArrow(test, "hub bigint, shingles bigint, similar boolean")
 
 
-def differences(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(signature, shingles): a hash of the hub and of each shingle that only one set of the pair has."""
-
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hubs = batch.column(0).to_numpy().view(U)
-            own = batch.column(1).to_numpy()
-            for first, _, sets in paired_sets(batch, words):
-                keys, times = np.unique(np.concatenate([keys for keys, _ in sets]), return_counts=True)
-                keys = keys[times == 1]
-                rows = first + (keys >> U(HASH_BITS)).astype(np.int64)
-                marks = mix(mix(hubs[rows]) + (keys & U((1 << HASH_BITS) - 1)))
-                yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(own[rows])], names=["signature", "shingles"])
-
-    return with_texts(pairs, texts).mapInArrow(differ, "signature bigint, shingles bigint")
-
+def sift(unsettled: DataFrame, sketches: DataFrame, similarity: Fraction, partitions: int) -> DataFrame:
+    """(hub, shingles): pairs of sets with a common signature, in different components, whose sketches allow a link.
 
-def link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: Fraction, rounds: int = 4) -> DataFrame:
-    """(node, component) of the sets that are similar to another one, given the signatures that they share.
-
-    Once no more pairs are left than a few for each set, or after ``rounds``
-    rounds, they are compared one by one.
+    ``unsettled`` has (signature, shingles, component, n), n being the rows of
+    the signature.  Signatures of many sets are cut into blocks, and each pair
+    of blocks is a unit of work of its own, so no task holds a whole one.
     """
-    tested = None
-    while True:
-        weights = shared.groupBy("shingles").agg(F.count("*").alias("weight"))
-        hubs = (shared.join(weights, "shingles").groupBy("signature")
-                .agg(F.max(F.struct("weight", "shingles")).alias("top")).select("signature", F.col("top.shingles").alias("hub")))
-        members = materialize(shared.join(hubs, "signature").where("shingles <> hub"), "members")
-        pairs = members.select("hub", "shingles").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested.select("hub", "shingles"), ["hub", "shingles"], "left_anti")
-        new = materialize(compare(pairs, texts, words, similarity), "tested")
-        tested = new if tested is None else tested.union(new)
-        groups = connected_components(tested.where("similar").select(F.col("hub").alias("a"), F.col("shingles").alias("b")))
-        placed = members.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
-        apart = F.min("component") != F.max("component")
-        mixed = placed.groupBy("signature").agg(apart.alias("apart"), F.count("*").alias("n")).where("apart")
-        unsettled = materialize(placed.join(mixed, "signature"), "unsettled")
-        left, sets = unsettled.agg(F.sum("n"), F.approx_count_distinct("shingles")).first()
-        if not sets:
-            return groups
-        rounds -= 1
-        if not rounds or left <= 16 * sets:
-            break
-        marks = materialize(differences(unsettled.select("hub", "shingles").distinct(), texts, words), "differences")
-        grouped = marks.join(unsettled.select("shingles", "component").distinct(), "shingles")
-        mixed = grouped.groupBy("signature").agg(apart.alias("apart")).where("apart").select("signature")
-        shared = materialize(marks.join(mixed, "signature").distinct(), "shared")
-        if shared.isEmpty():
-            return groups
-    one, other = (unsettled.select("signature", F.col("shingles").alias(name), F.col("component").alias(f"{name}_group")) for name in ("hub", "shingles"))
-    rest = one.join(other, "signature").where("hub < shingles and hub_group <> shingles_group").select("hub", "shingles").distinct()
-    more = compare(rest, texts, words, similarity).where("similar")
-    return connected_components(tested.where("similar").union(more).select(F.col("hub").alias("a"), F.col("shingles").alias("b")))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("shingles"), F.col("blocks")).cast("int")
+    rows = (unsettled.withColumn("blocks", blocks).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .join(sketches, "shingles")
+            .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "shingles", "component", "size", "sketch"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, 3):
+            ids, component, size = (group.column(i).to_numpy() for i in (3, 4, 5))
+            bits = np.frombuffer(b"".join(group.column(6).to_pylist()), U).reshape(len(ids), -1)
+            found = []
+            for first in range(0, len(ids), 64):
+                part = np.s_[first:first + 64]
+                apart = np.bitwise_count(bits[part, None] ^ bits[None]).sum(2, dtype=np.int64)
+                most = (size[part, None] + size[None]) * (similarity.denominator - similarity.numerator) // (similarity.denominator + similarity.numerator)
+                row, other = np.nonzero((apart <= most) & (ids[part, None] < ids[None]) & (component[part, None] != component[None]))
+                found.append((ids[part][row], ids[other]))
+            hubs, others = (np.concatenate(side) for side in zip(*found, strict=True))
+            if len(hubs):
+                yield pa.RecordBatch.from_arrays([pa.array(hubs), pa.array(others)], names=["hub", "shingles"])
+
+    return (rows.repartition(partitions, "signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+            .mapInArrow(find, "hub bigint, shingles bigint").distinct())
+
+
+def link_sets(shared: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, similarity: Fraction, partitions: int) -> DataFrame:
+    """(node, component) of the sets that are similar to another one, given the signatures that they share."""
+    weights = shared.groupBy("shingles").agg(F.sum("sets").alias("weight"))
+    hubs = (shared.join(weights, "shingles").groupBy("signature")
+            .agg(F.max(F.struct("weight", "shingles")).alias("top")).select("signature", F.col("top.shingles").alias("hub")))
+    members = materialize(shared.join(hubs, "signature").where("shingles <> hub").select("signature", "hub", "shingles"), "members")
+    tested = materialize(compare(members.select("hub", "shingles").distinct(), texts, words, similarity), "tested")
+    edges = tested.where("similar").select(F.col("hub").alias("a"), F.col("shingles").alias("b"))
+    groups = connected_components(edges)
+    placed = (members.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left")
+              .select("signature", "shingles", F.coalesce("component", "shingles").alias("component")))
+    mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .where("low <> high").select("signature", "n"))
+    pairs = sift(placed.join(mixed, "signature"), sketches, similarity, partitions)
+    more = materialize(compare(pairs, texts, words, similarity).where("similar"), "tested")
+    if more.isEmpty():
+        return groups
+    return connected_components(edges.union(more.select("hub", "shingles")))
 
 
 def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(8, 10), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -293,6 +298,8 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(F.col(text_col)).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     made = materialize(read_sets(rows, words, similarity, 4 * partitions), "signatures")
     sets = made.where("bucket is null").select("id", "key", "n", "shingles")
+    sketches = (made.where("bucket is null and n > 0").groupBy("shingles")
+                .agg(F.first(F.col("n").cast("long")).alias("size"), F.first("block").alias("sketch")))
     shared = materialize(shared_signatures(made.where("bucket is not null"), partitions), "shared")
 
     chosen = (sets.where("n > 0").join(shared.select("shingles").distinct(), "shingles")
@@ -301,9 +308,22 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
                       F.col("id").eqNullSafe(F.col("one")) & (F.col("key") == F.col("of")))
     texts = materialize(texts.select("shingles", "text").dropDuplicates(["shingles"]), "texts")
 
-    groups = link_sets(shared, texts, words, similarity)
+    groups = link_sets(shared, texts, sketches, words, similarity, partitions)
     member = sets.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left").select(
         "id", "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "shingles")).alias("component"))
     smallest = member.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return member.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(8, 10), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of each group of linked ones, with all its columns.
+
+    Documents without words are no copies of each other and stay.  Of equal
+    rows with equal ids one stays.
+    """
+    joined = join_similar(docs, words, similarity, id_col, text_col)
+    stays = joined.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("id"), "key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("row_id"), text_key(F.col(text_col)).alias("row_key"))
+    kept = rows.join(stays, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key")))
+    return kept.dropDuplicates(["id", "key"]).select("row.*")

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, sharding
+from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, repeated_passages, sharding
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,8 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     joined = jaccard_join.join_similar(read_documents(spark, tables_dir), words=3, similarity=Fraction(9, 10))
     return joined.select("doc_id", "n_shingles", "component_id")
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that a document with a smaller id holds."""
+    return repeated_passages.report_repeats(read_documents(spark, tables_dir))
