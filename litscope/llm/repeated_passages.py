@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from litscope.llm.blocks import gather, slices, sorted_groups, utf8
 from litscope.llm.shingles import U, mix, powers
-from litscope.session import materialize, ship_package
+from litscope.session import ship_package
 
 LENGTH, PIECE = 50, 8
 SLICE, GROUP = 1 << 20, 1 << 23
-RUNS_SCHEMA = "id bigint, hash bigint, start bigint, strings bigint, bucket int, block binary"
+RUNS_SCHEMA = "bucket int, id bigint, hash bigint, start bigint, strings bigint, block binary"
 #: Columns of a snippet's head in a block: id, hash, start and length.
 HEADER = 4
 #: A number for each byte value.
@@ -91,8 +91,8 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
 
     ``rows`` has (id, hash, text).
     """
-    buckets = 16 * partitions
-    names = ["id", "hash", "start", "strings", "bucket", "block"]
+    buckets = 32 * partitions
+    names = ["bucket", "id", "hash", "start", "strings", "block"]
 
     def runs(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
         return [pa.array(x.astype(np.int64)) for x in (ids, keys, starts, counts)]
@@ -103,7 +103,7 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
             raw, offsets = utf8(batch.column(2))
             for begin, end in slices(np.diff(offsets), GROUP):
-                heads, texts = [np.zeros((0, HEADER + 1), np.int64)], []
+                parts = []
                 for first, last in ((a + begin, b + begin) for a, b in slices(np.diff(offsets[begin:end + 1]), SLICE)):
                     at = offsets[first:last + 1] - offsets[first]
                     part = raw[offsets[first]:offsets[last]]
@@ -113,34 +113,35 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
                     lengths = counts + LENGTH - 1
                     known = earlier(string_hashes(part, starts, lengths), ids[first + owner])
                     if known.any():
-                        of, n = first + owner[known], int(known.sum())
-                        yield pa.RecordBatch.from_arrays([*runs(ids[of], keys[of], (starts - at[owner])[known], counts[known]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
+                        of = first + owner[known]
+                        settled = pa.array((-1 - (keys[of] % buckets)).astype(np.int32))
+                        yield pa.RecordBatch.from_arrays(
+                            [settled, *runs(ids[of], keys[of], (starts - at[owner])[known], counts[known]), pa.nulls(len(of), pa.binary())], names=names)
                     owner, starts, lengths, least = (x[~known] for x in (owner, starts, lengths, least))
                     place = ((least >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
                     order = np.argsort(place, kind="stable")
-                    owner, starts, lengths, place = (x[order] for x in (owner, starts, lengths, place))
-                    heads.append(np.stack([ids[first + owner], keys[first + owner], starts - at[owner], lengths, place], axis=1))
-                    texts.append(part[gather(starts, lengths)])
-                head, text = np.concatenate(heads), np.concatenate([*texts, np.zeros(0, np.uint8)])
-                order = np.argsort(head[:, HEADER], kind="stable")
-                text = text[gather((np.cumsum(head[:, 3]) - head[:, 3])[order], head[order, 3])]
-                head = head[order]
-                edges = np.searchsorted(head[:, HEADER], np.arange(buckets + 1))
-                bytes_before = np.append(0, np.cumsum(head[:, 3]))
-                used = np.flatnonzero(np.diff(edges))
-                blocks = []
-                for b in used.tolist():
-                    a, z = edges[b], edges[b + 1]
-                    plain = np.ascontiguousarray(head[a:z, :HEADER].T).tobytes() + text[bytes_before[a]:bytes_before[z]].tobytes()
-                    blocks.append(np.array([z - a, len(plain)], np.int64).tobytes() + codec.compress(plain, asbytes=True))
-                n = len(used)
-                yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64())] * 4 + [pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=names)
+                    owner, starts, lengths = (x[order] for x in (owner, starts, lengths))
+                    edges = np.searchsorted(place[order], np.arange(buckets + 1))
+                    head = np.stack([ids[first + owner], keys[first + owner], starts - at[owner], lengths], axis=1)
+                    parts.append((edges, np.append(0, np.cumsum(lengths))[edges], head, part[gather(starts, lengths)]))
+                used, blocks = [], []
+                for b in range(buckets):
+                    heads = [head[edges[b]:edges[b + 1]] for edges, _, head, _ in parts]
+                    n = sum(map(len, heads))
+                    if n:
+                        plain = b"".join([np.concatenate(heads).T.tobytes(), *(text[at[b]:at[b + 1]].tobytes() for _, at, _, text in parts)])
+                        used.append(b)
+                        blocks.append(np.array([n, len(plain)], np.int64).tobytes() + codec.compress(plain, asbytes=True))
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32())] + [pa.nulls(len(used), pa.int64())] * 4 + [pa.array(blocks, pa.binary())], names=names)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
         for group in sorted_groups(batches, 1):
+            if group.column(0)[0].as_py() < 0:
+                yield pa.RecordBatch.from_arrays(group.columns[1:5], names=names[1:5])
+                continue
             heads, texts = [], []
-            for block in group.column(1).to_pylist():
+            for block in group.column(5).to_pylist():
                 n, size = np.frombuffer(block[:16], np.int64).tolist()
                 plain = codec.decompress(block[16:], size, asbytes=True)
                 heads.append(np.frombuffer(plain[:8 * HEADER * n], np.int64).reshape(HEADER, n))
@@ -157,12 +158,10 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
             first = np.flatnonzero(new)
             run = owner[place[first]]
             inside = place[first] - (np.cumsum(counts) - counts)[run]
-            yield pa.RecordBatch.from_arrays(runs(ids[run], keys[run], starts[run] + inside, np.diff(first, append=len(place))), names=names[:4])
+            yield pa.RecordBatch.from_arrays(runs(ids[run], keys[run], starts[run] + inside, np.diff(first, append=len(place))), names=names[1:5])
 
-    made = materialize(rows.mapInArrow(cut, RUNS_SCHEMA), "snippets")
-    met = (made.where("bucket is not null").select("bucket", "block").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-           .mapInArrow(match, "id bigint, hash bigint, start bigint, strings bigint"))
-    return made.where("bucket is null").select("id", "hash", "start", "strings").union(met)
+    return (rows.mapInArrow(cut, RUNS_SCHEMA).repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(match, "id bigint, hash bigint, start bigint, strings bigint"))
 
 
 def removed_spans(starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
