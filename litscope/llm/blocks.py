@@ -26,7 +26,7 @@ def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string column; null texts are empty."""
-    filled = column.cast(pa.large_string()).fill_null("")
+    filled = (column.fill_null("") if column.null_count else column).cast(pa.large_string())
     _, offsets, data = filled.buffers()
     at = np.frombuffer(offsets, np.int64)[filled.offset:filled.offset + len(filled) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

@@ -26,7 +26,7 @@ from litscope.llm.shingles import U, mix, powers
 from litscope.session import ship_package
 
 LENGTH, PIECE = 50, 8
-SLICE, GROUP = 1 << 20, 1 << 23
+SLICE, GROUP = 1 << 19, 1 << 22
 RUNS_SCHEMA = "bucket int, id bigint, hash bigint, start bigint, strings bigint, block binary"
 #: Columns of a snippet's head in a block: id, hash, start and length.
 HEADER = 4
@@ -55,7 +55,7 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def string_hashes(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    up, down = powers(1 << max(20, int(len(raw)).bit_length()))
+    up, down = powers(1 << max(19, int(len(raw)).bit_length()))
     total = np.zeros(len(raw) + 1, U)
     np.cumsum(BYTES[raw] * up[:len(raw)], out=total[1:])
     return mix((total[starts + lengths] - total[starts]) * down[starts])
