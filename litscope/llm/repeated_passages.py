@@ -1,10 +1,11 @@
 """Removing passages that a document with a smaller id already holds, byte for byte.
 
 Every string of ``LENGTH`` bytes is looked up among the equally long strings of
-all documents.  The smallest hash of the 8-byte pieces in a string decides which
-shard it goes to, so equal strings always meet.  Neighbouring strings mostly
+all documents.  The smallest hash of the 16-byte pieces in a string decides which
+shard it goes to, so equal strings always meet.  (Shorter pieces would be so
+common that some shards got far more than others.)  Neighbouring strings mostly
 have the same smallest piece and travel together as one snippet, which costs
-three to four bytes for each byte of text instead of fifty; snippets are
+about four bytes for each byte of text instead of fifty; snippets are
 compressed on the way.  A shard finds the smallest document of each string.
 
 Snippets that repeat within a stretch of input are settled before they travel,
@@ -25,7 +26,7 @@ from litscope.llm.blocks import gather, slices, sorted_groups, utf8
 from litscope.llm.shingles import U, mix, powers
 from litscope.session import ship_package
 
-LENGTH, PIECE = 50, 8
+LENGTH, PIECE, WORD = 50, 16, 8
 SLICE, GROUP = 1 << 19, 1 << 22
 RUNS_SCHEMA = "bucket int, id bigint, hash bigint, start bigint, strings bigint, block binary"
 #: Columns of a snippet's head in a block: id, hash, start and length.
@@ -34,14 +35,15 @@ HEADER = 4
 BYTES = mix(np.arange(1, 257, dtype=U))
 
 
-def pieces(raw: np.ndarray) -> np.ndarray:
-    """The ``PIECE`` bytes at each position as one number."""
-    padded = np.concatenate([raw, np.zeros(2 * PIECE, np.uint8)])
-    out = np.empty(len(raw) + PIECE, U)
-    for first in range(PIECE):
-        part = padded[first:first + (len(padded) - first) // PIECE * PIECE].view(U)
-        out[first::PIECE] = part[:len(out[first::PIECE])]
-    return out[:len(raw)]
+def piece_hashes(raw: np.ndarray) -> np.ndarray:
+    """Hash of the ``PIECE`` bytes at each position that has as many."""
+    padded = np.concatenate([raw, np.zeros(2 * WORD, np.uint8)])
+    words = np.empty(len(raw) + WORD, U)
+    for first in range(WORD):
+        part = padded[first:first + (len(padded) - first) // WORD * WORD].view(U)
+        words[first::WORD] = part[:len(words[first::WORD])]
+    count = len(raw) - PIECE + 1
+    return mix(words[:count] + mix(words[WORD:WORD + count]))
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,7 +68,7 @@ def snippets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     none = np.zeros(0, np.int64)
     if len(raw) < LENGTH:
         return none, none, none, none.astype(U)
-    least = lowest(mix(pieces(raw)[:len(raw) - PIECE + 1]), LENGTH - PIECE + 1)
+    least = lowest(piece_hashes(raw), LENGTH - PIECE + 1)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
     whole = np.arange(len(least)) + LENGTH <= offsets[owner + 1]
     new = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))
