@@ -120,7 +120,7 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
                         yield pa.RecordBatch.from_arrays(
                             [settled, *runs(ids[of], keys[of], (starts - at[owner])[known], counts[known]), pa.nulls(len(of), pa.binary())], names=names)
                     owner, starts, lengths, least = (x[~known] for x in (owner, starts, lengths, least))
-                    place = ((least >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
+                    place = ((mix(least) >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
                     order = np.argsort(place, kind="stable")
                     owner, starts, lengths = (x[order] for x in (owner, starts, lengths))
                     edges = np.searchsorted(place[order], np.arange(buckets + 1))
