@@ -1,11 +1,11 @@
 """Removing passages that a document with a smaller id already holds, byte for byte.
 
 Every string of ``LENGTH`` bytes is looked up among the equally long strings of
-all documents.  The smallest hash of the 16-byte pieces in a string decides which
+all documents.  The smallest hash of the 10-byte pieces in a string decides which
 shard it goes to, so equal strings always meet.  (Shorter pieces would be so
 common that some shards got far more than others.)  Neighbouring strings mostly
 have the same smallest piece and travel together as one snippet, which costs
-about four bytes for each byte of text instead of fifty; snippets are
+about three bytes for each byte of text instead of fifty; snippets are
 compressed on the way.  A shard finds the smallest document of each string.
 
 Snippets that repeat within a stretch of input are settled before they travel,
@@ -26,11 +26,11 @@ from litscope.llm.blocks import gather, slices, sorted_groups, utf8
 from litscope.llm.shingles import U, mix, powers
 from litscope.session import ship_package
 
-LENGTH, PIECE, WORD = 50, 16, 8
-SLICE, GROUP = 1 << 19, 1 << 22
-RUNS_SCHEMA = "bucket int, id bigint, hash bigint, start bigint, strings bigint, block binary"
-#: Columns of a snippet's head in a block: id, hash, start and length.
-HEADER = 4
+LENGTH, PIECE, WORD = 50, 10, 8
+SLICE, GROUP = 1 << 19, 1 << 24
+RUNS_SCHEMA = "bucket int, id bigint, mark bigint, start bigint, strings bigint, block binary"
+#: A snippet's head in a block: step from the last id, mark of the text, start and length.
+HEAD = (np.int64, np.uint16, np.int32, np.int32)
 #: A number for each byte value.
 BYTES = mix(np.arange(1, 257, dtype=U))
 
@@ -43,7 +43,7 @@ def piece_hashes(raw: np.ndarray) -> np.ndarray:
         part = padded[first:first + (len(padded) - first) // WORD * WORD].view(U)
         words[first::WORD] = part[:len(words[first::WORD])]
     count = len(raw) - PIECE + 1
-    return mix(words[:count] + mix(words[WORD:WORD + count]))
+    return mix(words[:count] + mix(words[PIECE - WORD:PIECE - WORD + count]))
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -89,18 +89,18 @@ def earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
-    """(id, hash, start, strings): runs of byte positions whose strings also start in a smaller document.
+    """(id, mark, start, strings): runs of byte positions whose strings also start in a smaller document.
 
-    ``rows`` has (id, hash, text).
+    ``rows`` has (id, mark, text); the mark tells apart rows that share an id.
     """
-    buckets = 32 * partitions
-    names = ["bucket", "id", "hash", "start", "strings", "block"]
+    buckets = 16 * partitions
+    names = ["bucket", "id", "mark", "start", "strings", "block"]
 
     def runs(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
         return [pa.array(x.astype(np.int64)) for x in (ids, keys, starts, counts)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
+        codec = pa.Codec("zstd", 3)
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
             raw, offsets = utf8(batch.column(2))
@@ -131,13 +131,15 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
                     heads = [head[edges[b]:edges[b + 1]] for edges, _, head, _ in parts]
                     n = sum(map(len, heads))
                     if n:
-                        plain = b"".join([np.concatenate(heads).T.tobytes(), *(text[at[b]:at[b + 1]].tobytes() for _, at, _, text in parts)])
+                        columns = np.concatenate(heads).T
+                        columns[0] = np.diff(columns[0], prepend=0)
+                        plain = b"".join([*(x.astype(t).tobytes() for x, t in zip(columns, HEAD, strict=True)), *(text[at[b]:at[b + 1]].tobytes() for _, at, _, text in parts)])
                         used.append(b)
                         blocks.append(np.array([n, len(plain)], np.int64).tobytes() + codec.compress(plain, asbytes=True))
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32())] + [pa.nulls(len(used), pa.int64())] * 4 + [pa.array(blocks, pa.binary())], names=names)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
+        codec = pa.Codec("zstd", 3)
         for group in sorted_groups(batches, 1):
             if group.column(0)[0].as_py() < 0:
                 yield pa.RecordBatch.from_arrays(group.columns[1:5], names=names[1:5])
@@ -146,8 +148,13 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
             for block in group.column(5).to_pylist():
                 n, size = np.frombuffer(block[:16], np.int64).tolist()
                 plain = codec.decompress(block[16:], size, asbytes=True)
-                heads.append(np.frombuffer(plain[:8 * HEADER * n], np.int64).reshape(HEADER, n))
-                texts.append(np.frombuffer(plain, np.uint8, offset=8 * HEADER * n))
+                columns, at = [], 0
+                for kind in HEAD:
+                    columns.append(np.frombuffer(plain, kind, n, at).astype(np.int64))
+                    at += columns[-1].size * np.dtype(kind).itemsize
+                columns[0] = np.cumsum(columns[0])
+                heads.append(np.stack(columns))
+                texts.append(np.frombuffer(plain, np.uint8, offset=at))
             (ids, keys, starts, lengths), text = np.concatenate(heads, axis=1), np.concatenate(texts)
             counts = lengths - LENGTH + 1
             at = gather(np.cumsum(lengths) - lengths, counts)
@@ -163,7 +170,7 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(runs(ids[run], keys[run], starts[run] + inside, np.diff(first, append=len(place))), names=names[1:5])
 
     return (rows.mapInArrow(cut, RUNS_SCHEMA).repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(match, "id bigint, hash bigint, start bigint, strings bigint"))
+            .mapInArrow(match, "id bigint, mark bigint, start bigint, strings bigint"))
 
 
 def removed_spans(starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,15 +183,16 @@ def removed_spans(starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray,
 
 
 def with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(row, text, runs): every input row as a struct, its text and the runs of repeated strings in it."""
+    """(row, runs): every input row as a struct, and the runs of repeated strings in its text."""
     ship_package(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    found = find_repeats(docs.select(id_.alias("id"), F.xxhash64(text).alias("hash"), text.alias("text")), partitions)
-    runs = found.groupBy("id", "hash").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    rows = docs.select(F.struct("*").alias("row"), id_.alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    return rows.join(runs, ["id", "hash"], "left").select("row", "text", "runs")
+    mark = F.xxhash64(text).bitwiseAND(F.lit(65_535))
+    found = find_repeats(docs.select(id_.alias("id"), mark.alias("mark"), text.alias("text")), partitions)
+    runs = found.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    rows = docs.select(F.struct("*").alias("row"), id_.alias("id"), mark.alias("mark"))
+    return rows.join(runs, ["id", "mark"], "left").select("row", "runs")
 
 
 def kept_bytes(column: pa.Array, runs: pa.Array) -> Iterator[tuple[bytes, int, int]]:
@@ -213,7 +221,7 @@ def report_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)] if rows else [pa.nulls(0, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = with_repeats(docs, id_col, text_col).select(F.col(f"row.{id_col}").cast("long").alias("id"), "text", "runs")
+    found = with_repeats(docs, id_col, text_col).select(F.col(f"row.`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"row.`{text_col}`"), F.lit("")).alias("text"), "runs")
     return found.mapInArrow(report, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
@@ -224,9 +232,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     there is such a column, gets the new length of each text that changed.
     """
 
+    text_at = docs.columns.index(text_col)
+
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = [data.decode("utf-8", "ignore") if gone else None for data, gone, _ in kept_bytes(batch.column(1), batch.column(2))]
+            texts = batch.column(0).field(text_at).fill_null("")
+            left = [data.decode("utf-8", "ignore") if gone else None for data, gone, _ in kept_bytes(texts, batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.string())], names=["row", "left"])
 
     found = with_repeats(docs, id_col, text_col)
