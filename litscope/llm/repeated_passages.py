@@ -27,7 +27,7 @@ from litscope.llm.shingles import U, mix, powers
 from litscope.session import ship_package
 
 LENGTH, PIECE, WORD = 50, 10, 8
-SLICE, GROUP = 1 << 19, 1 << 24
+SLICE, GROUP = 1 << 19, 1 << 23
 RUNS_SCHEMA = "bucket int, id bigint, mark bigint, start bigint, strings bigint, block binary"
 #: A snippet's head in a block: step from the last id, mark of the text, start and length.
 HEAD = (np.int64, np.uint16, np.int32, np.int32)
