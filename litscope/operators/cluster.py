@@ -224,12 +224,14 @@ def _assign(points: DataFrame, centers: DataFrame) -> DataFrame:
     return j.select("record_id", "dataset", "k", "x", "y", best["c"].alias("cluster"), best["d2"].alias("d2"))
 
 
-def refine(points: DataFrame, centers: DataFrame, max_iter: int = 100) -> DataFrame:
+def refine(points: DataFrame, centers: DataFrame, max_iter: int = 300) -> DataFrame:
     """Exact Lloyd iterations on all points for every (dataset, k) model until no centre moves.
 
     Each iteration is one pass over the points with a partial aggregate; only
     the centre table (datasets x sum of k rows) returns to the driver.
-    An empty cluster keeps its previous centre.
+    An empty cluster keeps its previous centre.  A model that still moves after
+    ``max_iter`` passes is an error, since its centres would not be the means of
+    their points.
     """
     spark = points.sparkSession
     cur = [tuple(r) for r in centers.select("dataset", "k", "c", "cx", "cy").collect()]
@@ -242,10 +244,9 @@ def refine(points: DataFrame, centers: DataFrame, max_iter: int = 100) -> DataFr
         moved = {(r["dataset"], r["k"], r["cluster"]): (r["mx"], r["my"]) for r in sums.collect()}
         nxt = [(d, k, c, *moved.get((d, k, c), (cx, cy))) for d, k, c, cx, cy in cur]
         if all(abs(a[3] - b[3]) <= 1e-12 and abs(a[4] - b[4]) <= 1e-12 for a, b in zip(cur, nxt)):
-            cur = nxt
-            break
+            return spark.createDataFrame(nxt, schema)
         cur = nxt
-    return spark.createDataFrame(cur, schema)
+    raise RuntimeError(f"k-means has not settled after {max_iter} passes")
 
 
 def renumber(assigned: DataFrame) -> DataFrame:

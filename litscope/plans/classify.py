@@ -133,7 +133,7 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity importance of each vocabulary term in the fitted forest, largest first."""
     _, space, model = _fit(spark, base_dir)
     imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(cl.metric_name(t), float(v)) for t, v in zip(space.terms, imp)]
+    rows = [(t, float(v)) for t, v in zip(space.terms, imp)]
     from pyspark.sql import Window
 
     df = spark.createDataFrame(rows, "feature string, importance double")

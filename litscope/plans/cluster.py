@@ -126,9 +126,3 @@ def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("cluster").cast("int"), F.col("cx").alias("x"), F.col("cy").alias("y"),
     )
     return pts.unionByName(cen)
-
-
-def silhouette_of_labels(points: DataFrame, label: str = "cluster") -> DataFrame:
-    dense, _ = vo.dense_labels(points, label)
-    pts = dense.select(F.col("record_id").alias("id"), "dataset", F.array("x", "y").alias("vec"), F.array("_idx").alias("labels"))
-    return vo.silhouette(pts, group="dataset")

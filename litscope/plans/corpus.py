@@ -24,6 +24,8 @@ def resources(spark: SparkSession, base_dir: str, stop_list: str = "cleaner") ->
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed records; a table without titles or authors is an error, not a column of nulls."""
+    cleaning.require_columns(spark.read.parquet(table_path(base_dir, "paper_records")), "title", "authors")
     return read_table(spark, base_dir, "paper_records")
 
 
@@ -86,7 +88,7 @@ def clean_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     return records(spark, base_dir).select(
-        "record_id", tx.clean_authors(tx.normalize_missing("authors")).alias("cleaned_authors")
+        "record_id", tx.clean_authors(F.coalesce("authors", F.lit(""))).alias("cleaned_authors")
     )
 
 
@@ -162,7 +164,7 @@ NORMALIZE_MISSING_SQL = "SELECT record_id, dataset, " + ", ".join(
 _SQL_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 CLEAN_AUTHORS_SQL = f"""
 WITH a AS (SELECT record_id,
-  CASE WHEN authors IS NULL OR authors IN ({_MISSING_LIST}) THEN '' ELSE authors END AS t FROM paper_records),
+  coalesce(authors, '') AS t FROM paper_records),
 s1 AS (SELECT record_id, regexp_replace(t, ',?{_SQL_WS}*-{_SQL_WS}*[^,]+', '', 'g') AS t FROM a),
 s2 AS (SELECT record_id, regexp_replace(t, '\\.{{2,}}', '', 'g') AS t FROM s1),
 s3 AS (SELECT record_id, regexp_replace(t, '{_SQL_WS}+', ' ', 'g') AS t FROM s2)

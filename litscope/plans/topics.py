@@ -75,10 +75,6 @@ def attach_topic_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return tp.attach_topic_names(docs, _info(spark, base_dir, docs)).select("record_id", "Topic", "TopicName")
 
 
-def build_content(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.build_content(cleaned_corpus(spark, base_dir))
-
-
 # Equivalent SQL (DuckDB dialect) for the topic shares of labelled records.
 TOPIC_DISTRIBUTION_SQL = """
 WITH t AS (SELECT coalesce(l.field, -1)::INT AS topic FROM paper_records r LEFT JOIN paper_labels l USING (record_id)),

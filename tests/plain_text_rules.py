@@ -95,7 +95,7 @@ def clean_text(text, stop, nouns, exceptions):
 
 
 def clean_authors(text):
-    if text is None or text in MISSING:
+    if text is None:
         text = ""
     out, i = [], 0
     while i < len(text):

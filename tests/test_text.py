@@ -85,7 +85,7 @@ AUTHORS = [
     ("H Imai…", "H Imai…"),
     ("I Vega …", "I Vega …"),
     (None, ""),
-    ("N/A", ""),
+    ("N/A", "N/A"),
     ("x -, y", "x -, y"),
     ("a -", "a -"),
     ("  spaced   out , -  tail", "spaced out"),
@@ -93,7 +93,7 @@ AUTHORS = [
 
 
 def test_clean_authors_cases(spark):
-    got = run_col(spark, [a for a, _ in AUTHORS], lambda c: tx.clean_authors(tx.normalize_missing(c)))
+    got = run_col(spark, [a for a, _ in AUTHORS], lambda c: tx.clean_authors(F.coalesce(c, F.lit(""))))
     assert got == [ref.clean_authors(a) for a, _ in AUTHORS]
     assert got == [e for _, e in AUTHORS]
 
@@ -129,7 +129,7 @@ def test_clean_corpus_matches_plain_rules_on_odd_rows(spark, odd_dir):
         g = got[rid]
         assert g["CleanedTitle"] == ref.clean_text(title, stop, lex.nouns, lex.exceptions)
         assert g["CleanedAbstract"] == ref.clean_text(abstract, stop, lex.nouns, lex.exceptions)
-        assert g["CleanedAuthors"] == ref.clean_authors(authors)
+        assert g["CleanedAuthors"] == ref.clean_authors("" if authors in ref.MISSING else authors)
         assert g["Title"] == ("" if title is None or title in ref.MISSING else title)
 
 
