@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+_MATERIALIZED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files behind a result of ``materialize`` once nothing reads them any more.
+
+    Only folders that ``materialize`` made in this process are ever deleted;
+    for any other DataFrame nothing happens.
+    """
+    path = _MATERIALIZED.pop(table, None)
+    if path is not None:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
