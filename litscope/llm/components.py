@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.session import materialize
+from litscope.session import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.least("low", "a").alias("b")))
         large = large.union(lowest.where("low < a").select("a", F.col("low").alias("b"))).distinct()
         small = large.groupBy("a").agg(F.min("b").alias("low"))
-        edges = materialize(large.join(small, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct(), "links")
+        previous, edges = edges, materialize(large.join(small, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct(), "links")
+        release(previous)
         after = edges.agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(a, b))").alias("h")).first()
         if after == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

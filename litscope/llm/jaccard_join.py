@@ -38,7 +38,7 @@ from litscope.llm.blocks import gather, slices, sorted_groups, utf8
 from litscope.llm.columns import text_key
 from litscope.llm.components import connected_components
 from litscope.llm.shingles import HASH_BITS, MOST_TEXTS, U, mix, shingle_sets
-from litscope.session import materialize, ship_package
+from litscope.session import materialize, release, ship_package
 
 SLICE = 1 << 20
 #: Cells of a sketch, and most sets of a block that are compared by sketch at once.
@@ -297,10 +297,11 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(F.col(text_col)).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     made = materialize(read_sets(rows, words, similarity, 4 * partitions), "signatures")
-    sets = made.where("bucket is null").select("id", "key", "n", "shingles")
-    sketches = (made.where("bucket is null and n > 0").groupBy("shingles")
+    sets = materialize(made.where("bucket is null").drop("bucket"), "sets")
+    sketches = (sets.where("n > 0").groupBy("shingles")
                 .agg(F.first(F.col("n").cast("long")).alias("size"), F.first("block").alias("sketch")))
     shared = materialize(shared_signatures(made.where("bucket is not null"), partitions), "shared")
+    release(made)
 
     chosen = (sets.where("n > 0").join(shared.select("shingles").distinct(), "shingles")
               .groupBy("shingles").agg(F.min(F.struct("id", "key")).alias("one")).select("shingles", "one.*"))
@@ -309,6 +310,8 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
     texts = materialize(texts.select("shingles", "text").dropDuplicates(["shingles"]), "texts")
 
     groups = link_sets(shared, texts, sketches, words, similarity, partitions)
+    release(texts)
+    release(shared)
     member = sets.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left").select(
         "id", "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "shingles")).alias("component"))
     smallest = member.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
