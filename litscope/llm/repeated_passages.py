@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from litscope.llm.blocks import gather, slices, sorted_groups, utf8
+from litscope.llm.packed_text import pack_text, unpacked
 from litscope.llm.shingles import U, mix, powers
 from litscope.session import ship_package
 
@@ -88,6 +90,22 @@ def earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack_block(columns: np.ndarray, text: bytes, codec: pa.Codec) -> bytes:
+    """Heads and text of some snippets, each compressed; the heads byte place by byte place, which packs best."""
+    head = b"".join(x.astype(t).view(np.uint8).reshape(len(x), -1).T.tobytes() for x, t in zip(columns, HEAD, strict=True))
+    packed = codec.compress(head, asbytes=True)
+    return np.array([len(columns[0]), len(packed), len(text)], np.int64).tobytes() + packed + codec.compress(text, asbytes=True)
+
+
+def unpack_block(block: bytes, codec: pa.Codec) -> tuple[np.ndarray, np.ndarray]:
+    rows, packed, size = np.frombuffer(block[:24], np.int64).tolist()
+    widths = [np.dtype(t).itemsize for t in HEAD]
+    head = np.frombuffer(codec.decompress(block[24:24 + packed], rows * sum(widths), asbytes=True), np.uint8).reshape(-1, rows)
+    parts = np.split(head, np.cumsum(widths)[:-1])
+    columns = np.stack([np.ascontiguousarray(part.T).view(t)[:, 0].astype(np.int64) for part, t in zip(parts, HEAD, strict=True)])
+    return columns, np.frombuffer(codec.decompress(block[24 + packed:], size, asbytes=True), np.uint8)
+
+
 def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
     """(id, mark, start, strings): runs of byte positions whose strings also start in a smaller document.
 
@@ -100,7 +118,7 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
         return [pa.array(x.astype(np.int64)) for x in (ids, keys, starts, counts)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 3)
+        codec = pa.Codec("zstd", 6)
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
             raw, offsets = utf8(batch.column(2))
@@ -133,9 +151,8 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
                     if n:
                         columns = np.concatenate(heads).T
                         columns[0] = np.diff(columns[0], prepend=0)
-                        plain = b"".join([*(x.astype(t).tobytes() for x, t in zip(columns, HEAD, strict=True)), *(text[at[b]:at[b + 1]].tobytes() for _, at, _, text in parts)])
                         used.append(b)
-                        blocks.append(np.array([n, len(plain)], np.int64).tobytes() + codec.compress(plain, asbytes=True))
+                        blocks.append(pack_block(columns, b"".join(text[at[b]:at[b + 1]].tobytes() for _, at, _, text in parts), codec))
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32())] + [pa.nulls(len(used), pa.int64())] * 4 + [pa.array(blocks, pa.binary())], names=names)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,15 +163,10 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
                 continue
             heads, texts = [], []
             for block in group.column(5).to_pylist():
-                n, size = np.frombuffer(block[:16], np.int64).tolist()
-                plain = codec.decompress(block[16:], size, asbytes=True)
-                columns, at = [], 0
-                for kind in HEAD:
-                    columns.append(np.frombuffer(plain, kind, n, at).astype(np.int64))
-                    at += columns[-1].size * np.dtype(kind).itemsize
+                columns, text = unpack_block(block, codec)
                 columns[0] = np.cumsum(columns[0])
-                heads.append(np.stack(columns))
-                texts.append(np.frombuffer(plain, np.uint8, offset=at))
+                heads.append(columns)
+                texts.append(text)
             (ids, keys, starts, lengths), text = np.concatenate(heads, axis=1), np.concatenate(texts)
             counts = lengths - LENGTH + 1
             at = gather(np.cumsum(lengths) - lengths, counts)
@@ -183,7 +195,7 @@ def removed_spans(starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray,
 
 
 def with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(row, runs): every input row as a struct, and the runs of repeated strings in its text."""
+    """(row, packed, runs): each row's other columns, its packed text, and the runs of repeated strings in it."""
     ship_package(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -191,14 +203,14 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     mark = F.xxhash64(text).bitwiseAND(F.lit(65_535))
     found = find_repeats(docs.select(id_.alias("id"), mark.alias("mark"), text.alias("text")), partitions)
     runs = found.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    rows = docs.select(F.struct("*").alias("row"), id_.alias("id"), mark.alias("mark"))
-    return rows.join(runs, ["id", "mark"], "left").select("row", "runs")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
+    rows = docs.select(others.alias("row"), pack_text(docs.sparkSession, F.col(text_col)).alias("packed"), id_.alias("id"), mark.alias("mark"))
+    return rows.join(runs, ["id", "mark"], "left").select("row", "packed", "runs")
 
 
-def kept_bytes(column: pa.Array, runs: pa.Array) -> Iterator[tuple[bytes, int, int]]:
+def kept_bytes(packed: pa.Array, runs: pa.Array) -> Iterator[tuple[bytes | None, int, int]]:
     """(what is left, bytes removed, spans removed) of each text."""
-    for text, found in zip(column, runs, strict=True):
-        data = text.as_buffer().to_pybytes()
+    for data, found in zip(unpacked(packed), runs, strict=True):
         if not found.is_valid:
             yield data, 0, 0
             continue
@@ -214,14 +226,16 @@ def report_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A null text counts as empty and a null id as larger than all others.
     Rows with equal ids do not remove anything from each other.
     """
+    types = {"id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()}
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(rest) + gone, gone, spans, hashlib.sha256(rest).hexdigest()) for rest, gone, spans in kept_bytes(batch.column(1), batch.column(2))]
-            columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)] if rows else [pa.nulls(0, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            rows = [(len(rest or b"") + gone, gone, spans, hashlib.sha256(rest or b"").hexdigest())
+                    for rest, gone, spans in kept_bytes(batch.column(1), batch.column(2))]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip([batch.column(0), *columns], types.values(), strict=True)], names=list(types))
 
-    found = with_repeats(docs, id_col, text_col).select(F.col(f"row.`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"row.`{text_col}`"), F.lit("")).alias("text"), "runs")
+    found = with_repeats(docs, id_col, text_col).select(F.col(f"row.`{id_col}`").cast("long").alias("id"), "packed", "runs")
     return found.mapInArrow(report, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
@@ -232,17 +246,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     there is such a column, gets the new length of each text that changed.
     """
 
-    text_at = docs.columns.index(text_col)
-
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).field(text_at).fill_null("")
-            left = [data.decode("utf-8", "ignore") if gone else None for data, gone, _ in kept_bytes(texts, batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.string())], names=["row", "left"])
+            kept = list(kept_bytes(batch.column(1), batch.column(2)))
+            texts = [None if data is None else data.decode("utf-8", "ignore") for data, _, _ in kept]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array([gone > 0 for _, gone, _ in kept], pa.bool_())],
+                                             names=["row", "rest", "changed"])
 
     found = with_repeats(docs, id_col, text_col)
-    cut = found.mapInArrow(rest, f"row {docs.schema.simpleString()}, left string").where("left is null or trim(left) <> ''")
-    new = {text_col: F.coalesce("left", F.col(f"row.`{text_col}`"))}
+    cut = found.mapInArrow(rest, StructType([found.schema["row"], StructField("rest", StringType()), StructField("changed", BooleanType())]))
+    new = {text_col: F.col("rest")}
     if chars_col in docs.columns:
-        new[chars_col] = F.coalesce(F.length("left").cast(docs.schema[chars_col].dataType), F.col(f"row.`{chars_col}`"))
+        old = F.col(f"row.`{chars_col}`")
+        new[chars_col] = F.when(F.col("changed"), F.length("rest").cast(docs.schema[chars_col].dataType)).otherwise(old)
+    cut = cut.where("not changed or trim(rest) <> ''")
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
