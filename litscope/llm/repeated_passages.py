@@ -82,11 +82,14 @@ def snippets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether an equal hash belongs to a smaller id."""
-    order = np.lexsort((ids, hashes))
-    first = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
-    smallest = ids[order][np.flatnonzero(first)][np.cumsum(first) - 1] if len(order) else ids
+    if not len(ids):
+        return np.zeros(0, bool)
+    order = np.argsort(hashes)
+    sorted_ids, in_order = ids[order], hashes[order]
+    first = np.append(True, in_order[1:] != in_order[:-1])
+    smallest = np.minimum.reduceat(sorted_ids, np.flatnonzero(first))[np.cumsum(first) - 1]
     out = np.zeros(len(order), bool)
-    out[order] = ids[order] > smallest
+    out[order] = sorted_ids > smallest
     return out
 
 
