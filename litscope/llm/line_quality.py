@@ -5,9 +5,12 @@ carry than its limit is boilerplate and goes; a document that loses most of its
 text that way is depleted and rejected.
 
 Copies of one document carry the same lines without any of them being
-boilerplate.  Documents therefore count as the same when the smallest line
-hash, the line in question left out, agrees: copies and near copies count once,
-while documents that share only a notice count one by one.
+boilerplate.  For each line, its documents are therefore named by another line,
+and only distinct names count.  The name is the longest line of a document's own
+text, the lines that few documents carry, so that the lines of one notice do not
+stand for each other.  Where the other shared lines outweigh the own text, both
+in total and by the longest line, the document is a copy with edits, and the
+longest of those lines names it.
 """
 
 from __future__ import annotations
@@ -77,20 +80,39 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ).select("id", "host", "key", "w.*", "n_symbols", "l.*")
 
 
+def name_carriers(measures: DataFrame, common: DataFrame) -> DataFrame:
+    """(host, line, document) of each common line and the distinct names of the documents that carry it."""
+    lines = measures.select("row", "host", F.explode("lines.line").alias("line"))
+    rows = lines.join(common, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("common"))
+    longest_first = F.sort_array(F.transform("lines", lambda x: F.struct(x["chars"].alias("chars"), x["line"].alias("line"))), asc=False)
+    is_common = lambda x: F.array_contains("common", x["line"])
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    parts = (measures.join(rows, "row").select("host", "common", longest_first.alias("lines"))
+             .select("host", F.filter("lines", lambda x: ~is_common(x)).alias("own"), F.filter("lines", is_common).alias("shared")))
+    top = F.get("shared", F.lit(0))
+    carriers = parts.select(
+        "host", F.get("own", F.lit(0)).alias("own"), chars("own").alias("own_chars"), chars("shared").alias("shared_chars"), top.alias("top"),
+        F.get(F.filter("shared", lambda x: x["line"] != top["line"]), F.lit(0)).alias("next"), F.explode("shared").alias("l"))
+    other = F.when(F.col("l.line") == F.col("top.line"), F.col("next")).otherwise(F.col("top"))
+    outweighed = (other["chars"] > F.col("own.chars")) & (F.col("shared_chars") - F.col("l.chars") > F.col("own_chars"))
+    name = F.when(outweighed, other["line"]).otherwise(F.coalesce("own.line", other["line"], F.lit(0)))
+    return carriers.select("host", "l.line", name.alias("document")).distinct()
+
+
 def frequent_lines(measures: DataFrame, min_documents: int, share: float) -> DataFrame:
     """(host, line) of the lines that more distinct documents of the host carry than its limit.
 
     The limit is ``share`` of the host's documents, at least ``min_documents``.
     """
-    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    carried = measures.select("host", hashes.alias("own")).select(
-        "host", F.get("own", F.lit(0)).alias("first"), F.get("own", F.lit(1)).alias("second"), F.explode("own").alias("line"))
-    same = F.when(F.col("first") != F.col("line"), F.col("first")).otherwise(F.coalesce("second", F.lit(0)))
-    documents = carried.select("host", "line", same.alias("document")).distinct()
     limits = measures.groupBy("host").agg(F.greatest(F.lit(float(min_documents)), F.count("*") * share).alias("most"))
-    return (documents.groupBy("host", "line").agg(F.count("*").alias("documents"))
-            .where(F.col("documents") > min_documents)
-            .join(limits, "host").where(F.col("documents") > F.col("most")).select("host", "line"))
+
+    def above_limit(carried: DataFrame) -> DataFrame:
+        return (carried.groupBy("host", "line").agg(F.count("*").alias("documents"))
+                .where(F.col("documents") > min_documents)
+                .join(limits, "host").where(F.col("documents") > F.col("most")).select("host", "line"))
+
+    common = above_limit(measures.select("host", F.explode(F.array_distinct("lines.line")).alias("line")))
+    return above_limit(name_carriers(measures, materialize(common, "common-lines")))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",

@@ -107,6 +107,23 @@ def test_frequent_lines_go_and_copies_stay(spark):
     assert all(kept[100 + i] == copied for i in range(40))
 
 
+def test_every_line_of_a_notice_goes(spark):
+    # Made-up pages: each under one of several notices, and edited copies of one page.
+    rng = random.Random(4)
+    notices = [[sentence(rng, 9) for _ in range(n)] for n in (2, 8, 20)]
+    table = [(100 * k + i, "\n".join([sentence(rng, 60), *notice]), "host") for k, notice in enumerate(notices) for i in range(60)]
+    long_notice = [sentence(rng, 40) for _ in range(2)]
+    table += [(300 + i, "\n".join([*(sentence(rng, 12) for _ in range(9)), *long_notice]), "host") for i in range(60)]
+    page = [sentence(rng, 20 + i) for i in range(8)]
+    for i in range(60):
+        lines = list(page)
+        lines[i % len(page)] += f" edit {i}"
+        table.append((400 + i, "\n".join(lines), "host"))
+    made = spark.createDataFrame(table, "doc_id long, text string, source string")
+    kept = {r["doc_id"]: r["text"] for r in line_quality.keep_good_documents(made, min_left=0.0).collect()}
+    assert kept == {i: text if i >= 400 else "\n".join(x for x in text.split("\n") if x not in sum(notices, long_notice)) for i, text, _ in table}
+
+
 @pytest.mark.parametrize(("words", "similarity"), [(3, Fraction(9, 10)), (5, Fraction(8, 10))])
 def test_similar_documents_are_linked(docs, rows, empty, words, similarity):
     def shingles(text):
