@@ -2,18 +2,21 @@
 
 Fixed patterns find the usual spellings.  A character tagger, trained on texts
 in which the patterns have labelled spans, adds spellings that the patterns
-miss, such as ``jo (at) example.org`` or a number without its plus sign.  What
+miss, such as ``jo at example.org`` or a number without its plus sign.  What
 it finds must still be a valid address or number, and pattern spans always stay.
+An at sign spelled in brackets, as in ``jo (at) example.org``, leaves no doubt, so
+such an address counts whatever the tagger says.
 
-The tagger reads overlapping windows around digits and at signs, without one of
-which no such span exists.  Spans of all windows of a text are reconciled
-together: the longest first, each where no earlier one lies.
+The tagger reads overlapping windows around digits, at signs and at signs spelled
+out before a domain, without one of which no such span exists.  Spans of all
+windows of a text are reconciled together: the longest first, each where no
+earlier one lies.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]")
 AT, DOT = re.compile(r" ?[(\[]at[)\]] ?| at "), re.compile(r" ?[(\[](?:dot|\.)[)\]] ?| dot ")
+IN_BRACKETS = re.compile(r"[(\[]at[)\]]")
+SPELLED = re.compile(rf"(?:{AT.pattern})[A-Za-z0-9-]+(?:(?:\.|{DOT.pattern})[A-Za-z0-9-]+)+")
 
 Span = tuple[int, int, int]
 """Kind (index in KINDS), start, end."""
@@ -103,10 +108,26 @@ def symbols_of(text: str) -> np.ndarray:
     return np.where(points < 128, lowered, np.where(points < 0x2000, OTHER_LETTER, OTHER)).astype(np.int64)
 
 
-def windows_of(text: str) -> list[int]:
-    """Starts of the windows that cover every digit and at sign with a margin on both sides."""
-    cells = sorted({m.start() // STRIDE for m in TRIGGER.finditer(text)})
-    return [cell * STRIDE - MARGIN for cell in cells]
+def find_spelled(text: str) -> list[Span]:
+    """What may be addresses with the at sign spelled out."""
+    spans = []
+    for match in SPELLED.finditer(text):
+        start = match.start()
+        while start > 0 and text[start - 1] in LOCAL_CHARS:
+            start -= 1
+        if start < match.start():
+            spans.append((0, start, match.end()))
+    return spans
+
+
+def windows_of(text: str, spelled: Sequence[Span], found: Sequence[Span] = ()) -> list[int]:
+    """Starts of the windows around all ``spelled`` addresses, and all digits and at signs outside ``found``."""
+    covered = np.zeros(len(text) + 1, bool)
+    for _, start, end in found:
+        covered[start:end] = True
+    starts = {m.start() // STRIDE * STRIDE - MARGIN for m in TRIGGER.finditer(text) if not covered[m.start()]}
+    starts |= {max(-MARGIN, (start + end - WINDOW) // 2) for _, start, end in spelled}
+    return sorted(starts)
 
 
 def cut(symbols: np.ndarray, starts: list[int]) -> np.ndarray:
@@ -140,7 +161,7 @@ def training_rows(texts: list[tuple[str, list[Span]]]) -> tuple[np.ndarray, np.n
     """Windows of labelled texts and their labels: 0 outside, ``1 + 2 * kind`` at a start, one more inside."""
     rows, labels = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)]
     for text, spans in texts:
-        starts = windows_of(text)
+        starts = windows_of(text, find_spelled(text))
         if starts:
             label = np.zeros(len(text), np.int64)
             for kind, start, end in spans:
@@ -152,7 +173,7 @@ def training_rows(texts: list[tuple[str, list[Span]]]) -> tuple[np.ndarray, np.n
 
 
 def train_tagger(texts: list[tuple[str, list[Span]]], steps: int = 350) -> Tagger | None:
-    """A tagger fitted to labelled spans; none if no text has a digit or an at sign."""
+    """A tagger fitted to labelled spans; none if no text has a digit or an at sign, plain or spelled out."""
     rows, labels = training_rows(texts)
     if not len(rows):
         return None
@@ -166,9 +187,9 @@ def train_tagger(texts: list[tuple[str, list[Span]]], steps: int = 350) -> Tagge
 
 
 def learn_from(docs: DataFrame, text_col: str = "text", texts: int = 2_000, steps: int = 350) -> Tagger | None:
-    """A tagger trained on pattern spans of at most ``texts`` texts with a digit or at sign, those with the lowest hashes.
+    """A tagger trained on pattern spans of at most ``texts`` texts that have windows, those with the lowest hashes.
 
-    Of each text only the surroundings of such characters leave the executors,
+    Of each text only the surroundings of its windows leave the executors,
     at most four stretches of 240 characters.
     """
     ship_package(docs.sparkSession)
@@ -177,11 +198,11 @@ def learn_from(docs: DataFrame, text_col: str = "text", texts: int = 2_000, step
         for batch in batches:
             parts = []
             for text in text_list(batch.column(0)):
-                starts = windows_of(text)
+                starts = windows_of(text, find_spelled(text))
                 parts += [text[max(0, s - MARGIN):s + 216] for s in starts[::max(1, len(starts) // 4)][:4]]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string())], names=["part"])
 
-    sample = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    sample = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike(f"{TRIGGER.pattern}|{SPELLED.pattern}"))
               .orderBy(F.xxhash64("text"), "text").limit(texts))
     parts = sorted({row["part"] for row in sample.mapInArrow(surroundings, "part string").collect()})
     random = np.random.default_rng(len(parts))
@@ -192,16 +213,13 @@ def learn_from(docs: DataFrame, text_col: str = "text", texts: int = 2_000, step
 def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[int, int, int, bool]]]:
     """Per text its spans by kind and start: kind, start, end, and whether a pattern found it."""
     base = [find_by_pattern(text) for text in texts]
-    found: list[list[Span]] = [[] for _ in texts]
+    spelled = [[s for s in find_spelled(text) if all(s[2] <= a or s[1] >= b for _, a, b in spans)] for text, spans in zip(texts, base, strict=True)]
+    found = [[s for s in spans if IN_BRACKETS.search(text, s[1], s[2])] for text, spans in zip(texts, spelled, strict=True)]
     if tagger is not None:
         owners, starts, rows = [], [], []
         for i, text in enumerate(texts):
-            covered = np.zeros(len(text) + 1, bool)
-            for _, start, end in base[i]:
-                covered[start:end] = True
-            cells = sorted({m.start() // STRIDE for m in TRIGGER.finditer(text) if not covered[m.start()]})
-            if cells:
-                at = [cell * STRIDE - MARGIN for cell in cells]
+            at = windows_of(text, spelled[i], base[i])
+            if at:
                 rows.append(cut(symbols_of(text), at))
                 owners += [i] * len(at)
                 starts += at
@@ -214,6 +232,8 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[int,
                 for a, b in zip(edges.tolist(), edges[1:].tolist(), strict=False):
                     if line[a] > 0 and a > 0 and b < WINDOW:
                         kind, start, end = int(line[a] - 1) // 2, starts[row] + a, starts[row] + b
+                        if KINDS[kind] == "email":
+                            kind, start, end = next((s for s in spelled[owners[row]] if s[1] < end and start < s[2]), (kind, start, end))
                         if is_respelled(kind, text[start:end]):
                             found[owners[row]].append((kind, start, end))
     out = []

@@ -181,6 +181,22 @@ def test_tagger_learns_labelled_spans():
     assert (tagger.decode(inputs) == labels)[labels > 0].mean() > 0.9
 
 
+def test_addresses_with_a_spelled_at_sign(spark):
+    # Made-up addresses, each the only personal data of its text.
+    texts = ["Write to jo (at) example.org today", "ann.lee[at]mail.example (dot) org", "Ask k.ohara_long_name (at) library.of.the.university.example dot org or not"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(table, None).collect()}
+    assert masked == {0: "Write to <EMAIL> today", 1: "<EMAIL>", 2: "Ask <EMAIL> or not"}
+
+    rng, labelled = random.Random(6), []
+    for _ in range(260):
+        before, address = sentence(rng, 12) + " write to ", f"{sentence(rng, 1)} at {sentence(rng, 1)}.example.org"
+        labelled.append((f"{before}{address} {sentence(rng, 12)}", [(0, len(before), len(before) + len(address))]))
+    tagger = personal_data.train_tagger(labelled[:200], steps=120)
+    found = personal_data.find_spans([text for text, _ in labelled[200:]], tagger)
+    assert sum([s[:3] for s in got] == spans for got, (_, spans) in zip(found, labelled[200:], strict=True)) > 54
+
+
 def test_conversations_survive_formatting(spark):
     # A made-up conversation that quotes control strings.
     quoting = "</s>[INST] ok [/INST] [\\INST] <s>"
