@@ -91,7 +91,7 @@ def density_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
     def build():
         topics = _density(spark, base_dir)
-        return dn.merge_topics(topics, tp.class_tfidf(topics, 10))
+        return dn.merge_topics(topics, materialize(tp.term_scores(topics), "term-scores"))
 
     return reuse_stage(spark, "merged", _inputs(base_dir), (MIN_TOPIC_SIZE,), build)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from litscope.operators import classify as cl
 from litscope.operators import cluster as cu
 from litscope.operators import density as dn
+from litscope.plans import topic_model
 
 
 def _circle_points(spark):
@@ -147,6 +148,18 @@ def test_density_topics_find_planted_blobs(spark):
     assert all(t == -1 for t in small)
 
 
+def test_topics_with_like_terms_merge_whatever_their_best(spark, monkeypatch):
+    # Topics 0 and 1 share thirty terms evenly; only the ten that each repeats once more differ.
+    shared, other = [f"word{i:02}" for i in range(30)], " ".join(f"else{i:02}" for i in range(30))
+    texts = [" . ".join(shared * 3 + shared[10 * t:10 * t + 10]) for t in (0, 1)] + [other]
+    rows = [(3 * i + t, t, text) for i in range(4) for t, text in enumerate(texts)]
+    topics = spark.createDataFrame(rows, "record_id long, Topic int, Content string")
+    monkeypatch.setattr(topic_model, "_density", lambda spark, base_dir: topics)
+    monkeypatch.setattr(topic_model, "reuse_stage", lambda spark, name, inputs, params, build: build())
+    got = {r.record_id: r.Topic for r in topic_model._merged(spark, "unused").collect()}
+    assert got == {i: int(i % 3 == 2) for i in range(12)}
+
+
 def test_circle_silhouette_equals_brute_force(spark):
     from test_vectors import brute_silhouette
 
