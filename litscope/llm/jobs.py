@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, repeated_passages, sharding
+from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, repeated_passages, sharding, whitening
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +73,9 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that a document with a smaller id holds."""
     return repeated_passages.report_repeats(read_documents(spark, tables_dir))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal directions, scaled to unit variance."""
+    whitened = whitening.whiten(spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet")), components=4)
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation as long)"))
