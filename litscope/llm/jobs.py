@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, repeated_passages, sharding, whitening
+from litscope.llm import jaccard_join, language_spans, line_quality, packing, personal_data, pieces, repeated_passages, sharding, vector_copies, whitening
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +79,8 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the four leading principal directions, scaled to unit variance."""
     whitened = whitening.whiten(spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet")), components=4)
     return whitened.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def link_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return vector_copies.link_copies(spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet")))
