@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litscope.functions import vectors as vf
 from litscope.operators import density as dn
 from litscope.operators import embed as em
 from litscope.operators import topics as tp
+from litscope.operators.density_model import TopicModel
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import materialize, reuse_stage
-from litscope.sources.tables import table_path
+from litscope.session import materialize, reuse_stage, scratch_dir
+from litscope.sources.tables import read_table, table_path
 from litscope.sources import csv_io, json_io
 
 MIN_TOPIC_SIZE = 10
@@ -96,6 +98,33 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
     return reuse_stage(spark, "merged", _inputs(base_dir), (MIN_TOPIC_SIZE,), build)
 
 
+def label_new_records(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Topics of earlier and newly landed records by a model that was fitted on the earlier ones' vectors and saved.
+
+    The bulk records with a vector are fitted; the model and the topics' names go
+    to ``model_dir`` (without it, to the checkpoint folder) and are read back to
+    label these and the recent records.  ``confidence`` is the cosine of a vector
+    to the mean of its topic's fitted vectors, at least 0.
+    """
+    folder = model_dir or scratch_dir(spark, "topic-model")
+    datasets = read_table(spark, base_dir, "paper_records").select("record_id", "dataset").where(F.col("dataset").isin("metadata_bulk", "metadata_recent"))
+    records = read_table(spark, base_dir, "record_vectors").select("record_id", "vector").join(datasets, "record_id")
+    records = materialize(records.select("record_id", "vector", (F.col("dataset") == "metadata_recent").alias("is_new")), "vectors")
+    earlier = records.where("not is_new")
+    fitted = TopicModel.fit(earlier, min_topic_size=MIN_TOPIC_SIZE)
+    fitted.save(folder)
+    named = content_records(spark, base_dir).select("record_id", "Content").join(fitted.assign(earlier), "record_id")
+    tp.topic_info(named, tp.class_tfidf(named, 4)).write.mode("overwrite").parquet(os.path.join(folder, "names"))
+
+    model = TopicModel.load(spark, folder)
+    names = spark.read.parquet(os.path.join(folder, "names")).select("Topic", F.col("Name").alias("TopicName"))
+    labelled = model.assign(records).join(model.topics.select("Topic", "centroid"), "Topic", "left").join(names, "Topic", "left")
+    near = F.least(F.greatest(vf.cosine("vector", "centroid"), F.lit(0.0)), F.lit(1.0))
+    scored = materialize(labelled.select("record_id", "is_new", "Topic", "TopicName", F.coalesce(near, F.lit(0.0)).alias("confidence")), "labelled")
+    mean = scored.where("not is_new").agg(F.avg("confidence")).first()[0]
+    return scored.withColumn("mean_confidence", F.lit(mean).cast("double"))
+
+
 def merge_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return _merged(spark, base_dir).select("record_id", "dataset", "Topic")
 
@@ -134,8 +163,6 @@ def topic_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     A quality signal for the density topics: fields are independent labels,
     so a high share means a topic gathers records of one field.
     """
-    from litscope.sources.tables import read_table
-
     topics = _merged(spark, base_dir).select("record_id", "Topic")
     labels = read_table(spark, base_dir, "paper_labels").select("record_id", "field")
     sizes = topics.groupBy("Topic").agg(F.count(F.lit(1)).alias("records"))

@@ -42,6 +42,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("venue", S), ("publisher", S), ("year", S), ("doi", S),
     ),
     "paper_labels": _schema(("record_id", L), ("field", I), ("labeller", S)),
+    "record_vectors": _schema(("record_id", L), ("vector", T.ArrayType(T.FloatType()))),
+    "language_records": _schema(("record_id", L), ("language", S), ("title", S), ("abstract", S), ("authors", S)),
+    "language_stop_words": _schema(("language", S), ("word", S)),
     "request_log": _schema(
         ("event_id", L), ("run_id", L), ("ts", TS), ("type", S), ("query", S), ("http_status", I),
         ("n_records", I), ("duration_s", D), ("raised", B),

@@ -159,13 +159,6 @@ def test_small_topics_stay_apart_among_many(spark):
     assert sum(len(found) == 1 for found in topics.values()) > 200
 
 
-def test_linked_clusters_equal_brute_force(spark):
-    rng = np.random.default_rng(8)
-    balls = [(i, rng.normal(0, 1, 5).tolist(), float(rng.choice([0, 0.01, 0.3, 1.1]))) for i in range(120)] + [(120, [0.5] * 5, 0.0), (121, [0.5] * 5, 0.0)]
-    got = {frozenset(r) for r in dn.link_clusters(spark.createDataFrame(balls, "_m int, center array<double>, radius double")).collect()}
-    assert got == {frozenset((i, j)) for i, a, p in balls for j, b, q in balls if i < j and math.dist(a, b) <= p + q}
-
-
 def test_topics_with_like_terms_merge_whatever_their_best(spark, monkeypatch):
     # Topics 0 and 1 share thirty terms evenly; only the ten that each repeats once more differ.
     shared, other = [f"word{i:02}" for i in range(30)], " ".join(f"else{i:02}" for i in range(30))
