@@ -108,6 +108,26 @@ def clean_records(records: DataFrame, res: TextResources) -> DataFrame:
     return out.select(*CLEANED_COLUMNS)
 
 
+def clean_by_language(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Cleaned records of several languages, each without the stop words of its own language.
+
+    ``stop_words`` holds (language, word).  The lists are joined to the records as
+    one array per language, so they may be of any number and never reach the
+    driver.  A language without a list loses only punctuation.
+    """
+    require_columns(records, "title", "authors", "language")
+    lists = stop_words.groupBy("language").agg(F.collect_set("word").alias("_stop"))
+    known = normalize_records(records).join(lists, "language", "left").withColumn("_stop", F.coalesce("_stop", F.array().cast("array<string>")))
+    kept = lambda text: tx.drop_stopwords(F.filter(tx.tokenize(text), lambda token: ~F.array_contains("_stop", token)), ())
+    found = known.select("record_id", "language", kept("title").alias("_tt"), kept("abstract").alias("_at"), tx.clean_authors("authors").alias("CleanedAuthors"))
+    nouns = tx.load_lexicon(lexicon)
+    if nouns is not None:
+        found = found.withColumns({"_tt": tx.lemmatize("_tt", nouns), "_at": tx.lemmatize("_at", nouns)})
+    else:
+        found = lemmatize_by_join(lemmatize_by_join(found, "record_id", "_tt", "_tt", lexicon), "record_id", "_at", "_at", lexicon)
+    return found.select("record_id", "language", F.array_join("_tt", " ").alias("CleanedTitle"), F.array_join("_at", " ").alias("CleanedAbstract"), "CleanedAuthors")
+
+
 def token_lemmas(tokens: DataFrame, lexicon_df: DataFrame) -> DataFrame:
     """Lemma of each distinct token (column ``token``) by joining candidates with the lexicon.
 

@@ -126,3 +126,10 @@ def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("cluster").cast("int"), F.col("cx").alias("x"), F.col("cy").alias("y"),
     )
     return pts.unionByName(cen)
+
+
+def silhouette_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sizes of the clusters of each dataset's final title clustering next to its exact silhouette."""
+    _, assigned, _ = _final_fit(spark, base_dir)
+    sizes = assigned.groupBy("dataset", F.col("cluster").cast("int").alias("Cluster")).agg(F.count(F.lit(1)).alias("size"))
+    return sizes.join(cu.circle_silhouette(assigned).select("dataset", "silhouette"), "dataset", "left")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litscope.operators import authors, cleaning
 from litscope.operators import collect as co
+from litscope.operators.paper_table import PaperTable
+from litscope.session import materialize, scratch_dir
 from litscope.sources import csv_io, html, responses
 from litscope.sources.tables import read_table
 
@@ -103,6 +106,46 @@ def enrich_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return ids.join(papers, "paper_id", "inner").select("paper_id", *co.RECORD_FIELDS)
 
 
+def paper_table_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge each run's metadata into a paper table twice; ``unchanged`` tells whether the second pass left a row alone.
+
+    The table is made below ``table_dir`` (without it, in the checkpoint folder).
+    """
+    responses_ = read_table(spark, base_dir, "metadata_responses")
+    flat = materialize(responses.metadata_records(responses_, "response_id", carry=["fetched_at", "run_id"]), "metadata")
+    runs = [row["run_id"] for row in flat.select("run_id").distinct().orderBy("run_id").collect()]
+    table = PaperTable(spark, table_dir or scratch_dir(spark, "paper-table"))
+    passes = []
+    for _ in range(2):
+        for run in runs:
+            table.merge(flat.where(F.col("run_id") == run))
+        passes.append((table.versions() or [None])[-1])
+    fields = [*co.RECORD_FIELDS, "fetched_at", "run_id"]
+    before = table.read(passes[0]).select("paper_id", F.struct(*fields).alias("before"))
+    after = table.read(passes[1]).select("paper_id", *fields)
+    same = F.struct(*fields).eqNullSafe(F.col("before"))
+    return after.join(before, "paper_id", "left").select("paper_id", *fields, same.alias("unchanged"))
+
+
+def fetch_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned result pages that gave no result yet, with the number of attempts, and found papers without metadata."""
+    fetched = read_table(spark, base_dir, "result_pages")
+    useful = html.extract_html_results(fetched.where((F.col("http_status") == 200) & F.col("body").isNotNull()), "page_id", carry=["url"])
+    attempts = fetched.groupBy("url").agg(F.count("*").alias("attempts"))
+    pages = page_request_plan(spark, base_dir).select("url").distinct().join(useful.select("url").distinct(), "url", "left_anti").join(attempts, "url", "left")
+    known = flattened_metadata(spark, base_dir).select("paper_id").distinct()
+    papers = paper_ids_per_query(spark, base_dir).select("paper_id").distinct().join(known, "paper_id", "left_anti")
+    return pages.select(F.lit("page").alias("kind"), F.col("url").alias("item"), F.coalesce("attempts", F.lit(0)).alias("attempts")).union(
+        papers.select(F.lit("paper"), "paper_id", F.lit(None).cast("long")))
+
+
+def author_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Papers, co-authors and active years of every author of a collected paper, each paper as last fetched."""
+    flat = responses.metadata_records(read_table(spark, base_dir, "metadata_responses"), "response_id", carry=["fetched_at"], with_names=True)
+    latest = flat.groupBy("paper_id").agg(F.max_by(F.struct("author_names", "year"), F.struct("fetched_at", "response_id", "pos")).alias("paper"))
+    return authors.author_profiles(latest.select("paper.author_names", cleaning.year_int(F.col("paper.year")).alias("year")))
+
+
 def upsert_paper_table(spark: SparkSession, flat: DataFrame, table_dir: str) -> DataFrame:
     """Merge flattened metadata rows into the paper table stored under ``table_dir``.
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litscope.functions import text as tx
-from litscope.operators import cleaning, stats
+from litscope.operators import cleaning, collect, search, stats
 from litscope.sources import csv_io, json_io
-from litscope.session import reuse_stage
+from litscope.session import materialize, reuse_stage, scratch_dir
 from litscope.sources.tables import read_table, table_path
 
 
@@ -53,6 +53,33 @@ def write_clean_corpus(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     return cleaned
 
 
+def clean_by_language(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records of several languages cleaned with the stop words of their own, written per language as quoted header CSV.
+
+    The files go to ``out_dir``, or to the checkpoint folder without it.
+    """
+    landed = read_table(spark, base_dir, "language_records")
+    cleaned = materialize(cleaning.clean_by_language(landed, read_table(spark, base_dir, "language_stop_words"), read_table(spark, base_dir, "lexicon")), "cleaned-by-language")
+    folder = out_dir or scratch_dir(spark, "languages")
+    csv_io.write_records(cleaned, folder, ["CleanedTitle", "CleanedAbstract", "CleanedAuthors"], quote_all=True, partition_by="language")
+    return cleaned
+
+
+def search_papers(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The ten records whose cleaned titles match each listed search query best."""
+    words = resources(spark, base_dir)
+    queries = collect.query_list(read_table(spark, base_dir, "search_queries")).select("query").distinct()
+    if words.lexicon is not None:
+        cleaned = queries.select("query", tx.clean_text("query", words.stop_words, words.lexicon).alias("text"))
+    else:
+        tokens = queries.select("query", tx.drop_stopwords(tx.tokenize("query"), words.stop_words).alias("tokens"))
+        cleaned = cleaning.lemmatize_by_join(tokens, "query", "tokens", "tokens", words.lexicon_df).select("query", F.array_join("tokens", " ").alias("text"))
+    records_ = cleaned_corpus(spark, base_dir)
+    postings, terms = search.build_index(records_.select("record_id", tx.unigrams("CleanedTitle").alias("terms")))
+    found = search.search(cleaned.select("query", tx.unigrams("text").alias("terms")), materialize(postings, "postings"), materialize(terms, "terms"), top)
+    return found.join(records_.select("record_id", "Title"), "record_id").select("query", "rank", "record_id", "Title", "score")
+
+
 def normalize_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.normalize_records(records(spark, base_dir)).select(
         "record_id", "dataset", *cleaning.RECORD_TEXT_COLUMNS
@@ -145,8 +172,6 @@ def records_csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | Non
     Nothing is lost but the difference between null and ''; quotes, commas,
     blank lines, edge spaces and non-ASCII text come back unchanged.
     """
-    from litscope.session import scratch_dir
-
     path = out_dir or scratch_dir(spark, "records-csv")
     csv_io.write_records(records(spark, base_dir), path, RECORD_CSV_COLUMNS)
     back = csv_io.read_records(spark, path, RECORD_CSV_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from litscope.operators import stats
 from litscope.operators import topics as tp
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import reuse_stage
+from litscope.session import materialize, reuse_stage
 from litscope.sources import csv_io
 from litscope.sources.tables import read_table, table_path
 
@@ -83,3 +83,11 @@ SELECT topic AS "Topic", n AS count, 100.0 * n / (SELECT count(*) FROM t) AS pct
        (SELECT count(*) FROM c WHERE topic <> -1)::INT AS n_topics
 FROM c WHERE topic <> -1
 """
+
+
+def topic_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per labelled topic and year: records, share of the year's records, change against the year before, best terms."""
+    labels = read_table(spark, base_dir, "paper_labels").select("record_id", F.col("field").alias("Topic"))
+    cleaned = cleaned_corpus(spark, base_dir).where("Year is not null")
+    dated = cleaned.join(labels, "record_id").select("Topic", "Year", F.concat("CleanedTitle", F.lit(" "), "CleanedAbstract").alias("Content"))
+    return tp.topic_trends(materialize(dated, "dated-topics"))
