@@ -56,7 +56,8 @@ def passes_luhn(number: str) -> bool:
 def is_valid(kind: int, text: str) -> bool:
     """Whether the digits of a match make a valid address or number of its kind."""
     if KINDS[kind] == "ip":
-        return all(int(part) <= 255 for part in text.split("."))
+        parts = [part.lstrip("0") for part in text.split(".")]
+        return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
     if KINDS[kind] == "card":
         number = digits(text)
         return 13 <= len(number) <= 19 and passes_luhn(number)
