@@ -97,7 +97,7 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         starts, counts = (np.cumsum(counts) - counts)[order], counts[order]
         active = np.searchsorted(-counts, -np.arange(1, counts[0] + 1 if texts else 1), side="right")
-        stay, leader = np.zeros(scores.shape, bool), np.zeros(total, np.int8)
+        stay, leader = np.zeros(scores.shape, bool), np.zeros(total, np.int16)
         value = np.zeros((texts, len(self.languages)), np.float32)
         for step, n in enumerate(active.tolist()):
             at, now = starts[:n] + step, value[:n]
@@ -107,7 +107,7 @@ class LanguageModel:
             np.maximum(now, switched, out=now)
             now += scores[at]
             now -= now.max(1, keepdims=True)
-        label, current = np.zeros(total, np.int8), value.argmax(1)
+        label, current = np.zeros(total, np.int16), value.argmax(1)
         for step in range(len(active) - 1, -1, -1):
             at, now = starts[:active[step]] + step, current[:active[step]]
             label[at] = now
