@@ -89,6 +89,18 @@ def fingerprint(spark: SparkSession, text: Column) -> Column:
     return apply(text)
 
 
+def compare(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """``likeness`` of two columns of fingerprints."""
+    known = (a.notna() & b.notna()).to_numpy()
+    out = np.zeros(len(a))
+    if known.any():
+        x, y = (split_rows(s[known])[0].view(np.int16).astype(np.float32) for s in (a, b))
+        norm = np.sqrt((x * x).sum(1) * (y * y).sum(1))
+        score = np.clip((x * y).sum(1) / np.maximum(norm, 1e-9), 0, 1)
+        out[known] = np.where(a[known].to_numpy() == b[known].to_numpy(), 1.0, score)
+    return out
+
+
 def likeness(spark: SparkSession, left: Column, right: Column) -> Column:
     """Estimated share of passages that two fingerprints have in common, 0 to 1.
 
@@ -99,14 +111,7 @@ def likeness(spark: SparkSession, left: Column, right: Column) -> Column:
 
     @F.pandas_udf("double")
     def apply(a: pd.Series, b: pd.Series) -> pd.Series:
-        known = (a.notna() & b.notna()).to_numpy()
-        out = np.zeros(len(a))
-        if known.any():
-            x, y = (split_rows(s[known])[0].view(np.int16).astype(np.float32) for s in (a, b))
-            norm = np.sqrt((x * x).sum(1) * (y * y).sum(1))
-            score = np.clip((x * y).sum(1) / np.maximum(norm, 1e-9), 0, 1)
-            out[known] = np.where(a[known].to_numpy() == b[known].to_numpy(), 1.0, score)
-        return pd.Series(out)
+        return pd.Series(compare(a, b))
 
     return apply(left, right)
 

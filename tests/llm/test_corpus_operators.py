@@ -262,3 +262,17 @@ def test_word_hashes_ignore_place_and_case():
     raw = np.frombuffer(b"Word other WORDword", np.uint8)
     hashes, counts = word_hashes(raw, np.array([0, 15, 19]))
     assert counts.tolist() == [3, 1] and hashes[0] == hashes[2] == hashes[3] != hashes[1]
+
+
+def test_long_numbers_are_no_addresses():
+    assert not personal_data.is_valid(personal_data.KINDS.index("ip"), f"1.2.3.{'9' * 5000}")
+    assert personal_data.is_valid(personal_data.KINDS.index("ip"), f"1.2.{'0' * 5000}.{'0' * 5000}255")
+
+
+def test_more_than_128_languages(spark):
+    """Made-up languages, each with words of two letters of its own."""
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    rows = [(i, " ".join([letters[2 * i] * 2, letters[2 * i + 1] * 3] * 20), f"l{i:03}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_spans.label_languages(docs, language_spans.train(docs)).collect()
+    assert sum(r["lang"] == f"l{r['doc_id']:03}" for r in got) >= 195
