@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.llm.blocks import gather, slices, sorted_groups, utf8
+from litscope.llm.blocks import freeing, gather, slices, sorted_groups, utf8
 from litscope.llm.columns import text_key
 from litscope.operators.components import connected_components
 from litscope.llm.shingles import HASH_BITS, MOST_TEXTS, U, mix, shingle_sets
@@ -160,7 +160,7 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
             n = len(used)
             yield pa.RecordBatch.from_arrays([pa.nulls(n, t) for t in types[:4]] + [pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=names)
 
-    return docs.mapInArrow(read, BLOCKS_SCHEMA)
+    return docs.mapInArrow(freeing(read), BLOCKS_SCHEMA)
 
 
 def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
@@ -197,7 +197,7 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
             yield find(parts)
 
     return (blocks.select("bucket", "block").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(group, "signature bigint, shingles bigint, sets bigint"))
+            .mapInArrow(freeing(group), "signature bigint, shingles bigint, sets bigint"))
 
 
 def paired_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
@@ -227,7 +227,7 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, last - first) for i in (0, 1)), pa.array(similar)],
                                                  names=["hub", "shingles", "similar"])
 
-    return with_texts(pairs, texts).mapInArrow(test, "hub bigint, shingles bigint, similar boolean")
+    return with_texts(pairs, texts).mapInArrow(freeing(test), "hub bigint, shingles bigint, similar boolean")
 
 
 def sift(unsettled: DataFrame, sketches: DataFrame, similarity: Fraction, partitions: int) -> DataFrame:
@@ -260,7 +260,7 @@ def sift(unsettled: DataFrame, sketches: DataFrame, similarity: Fraction, partit
                 yield pa.RecordBatch.from_arrays([pa.array(hubs), pa.array(others)], names=["hub", "shingles"])
 
     return (rows.repartition(partitions, "signature", "i", "j").sortWithinPartitions("signature", "i", "j")
-            .mapInArrow(find, "hub bigint, shingles bigint").distinct())
+            .mapInArrow(freeing(find), "hub bigint, shingles bigint").distinct())
 
 
 def link_sets(shared: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, similarity: Fraction, partitions: int) -> DataFrame:

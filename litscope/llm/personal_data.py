@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.llm.blocks import lists, text_list
+from litscope.llm.blocks import freeing, lists, text_list
 from litscope.llm.tagger import Tagger
 from litscope.session import ship_package
 
@@ -205,7 +205,7 @@ def learn_from(docs: DataFrame, text_col: str = "text", texts: int = 2_000, step
 
     sample = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike(f"{TRIGGER.pattern}|{SPELLED.pattern}"))
               .orderBy(F.xxhash64("text"), "text").limit(texts))
-    parts = sorted({row["part"] for row in sample.mapInArrow(surroundings, "part string").collect()})
+    parts = sorted({row["part"] for row in sample.mapInArrow(freeing(surroundings), "part string").collect()})
     random = np.random.default_rng(len(parts))
     labelled = [(part, find_by_pattern(part)) for part in parts]
     return train_tagger(labelled + [respell(part, spans, random) for part, spans in labelled if spans], steps)
@@ -268,7 +268,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, id_col: str = "do
                                              names=["id", "spans"])
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(find, SPANS_SCHEMA).withColumnRenamed("id", id_col))
+            .mapInArrow(freeing(find), SPANS_SCHEMA).withColumnRenamed("id", id_col))
 
 
 def mask_text(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
@@ -302,4 +302,4 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None, text_col: str = "
                 columns[chars_at] = pa.array([len(t) if s else n for t, s, n in zip(masked, found, old, strict=True)], batch.schema.field(chars_at).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.mapInArrow(freeing(mask), docs.schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from litscope.llm.blocks import gather, slices, sorted_groups, utf8
+from litscope.llm.blocks import freeing, gather, slices, sorted_groups, utf8
 from litscope.llm.packed_text import pack_text, unpacked
 from litscope.llm.shingles import U, mix, powers
 from litscope.session import ship_package
@@ -184,8 +184,8 @@ def find_repeats(rows: DataFrame, partitions: int) -> DataFrame:
             inside = place[first] - (np.cumsum(counts) - counts)[run]
             yield pa.RecordBatch.from_arrays(runs(ids[run], keys[run], starts[run] + inside, np.diff(first, append=len(place))), names=names[1:5])
 
-    return (rows.mapInArrow(cut, RUNS_SCHEMA).repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(match, "id bigint, mark bigint, start bigint, strings bigint"))
+    return (rows.mapInArrow(freeing(cut), RUNS_SCHEMA).repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(freeing(match), "id bigint, mark bigint, start bigint, strings bigint"))
 
 
 def removed_spans(starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +239,7 @@ def report_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip([batch.column(0), *columns], types.values(), strict=True)], names=list(types))
 
     found = with_repeats(docs, id_col, text_col).select(F.col(f"row.`{id_col}`").cast("long").alias("id"), "packed", "runs")
-    return found.mapInArrow(report, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string").withColumnRenamed("id", id_col)
+    return found.mapInArrow(freeing(report), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chars_col: str | None = "n_chars") -> DataFrame:
@@ -257,7 +257,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                              names=["row", "rest", "changed"])
 
     found = with_repeats(docs, id_col, text_col)
-    cut = found.mapInArrow(rest, StructType([found.schema["row"], StructField("rest", StringType()), StructField("changed", BooleanType())]))
+    cut = found.mapInArrow(freeing(rest), StructType([found.schema["row"], StructField("rest", StringType()), StructField("changed", BooleanType())]))
     new = {text_col: F.col("rest")}
     if chars_col in docs.columns:
         old = F.col(f"row.`{chars_col}`")
