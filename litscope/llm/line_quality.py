@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litscope.llm.columns import bind, text_key
-from litscope.session import materialize
+from litscope.session import materialize, release
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -53,10 +53,11 @@ def repeated_words(words: Column) -> Column:
     return bind(grams, covered)
 
 
-def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per row: its measures, and hash and length of each line that holds a word."""
+def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", whole: bool = False) -> DataFrame:
+    """Per row: its measures, and hash and length of each line that holds a word; ``whole`` adds the row itself as ``document``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(host_col).alias("host"), text_key(text).alias("key"), text.alias("body"))
+    document = [F.struct("*").alias("document")] if whole else []
+    rows = docs.select(*document, F.col(id_col).alias("id"), F.xxhash64(host_col).alias("host"), text_key(text).alias("key"), text.alias("body"))
     has_word = lambda line: F.length(F.regexp_replace(line, WORD_BREAK, "")) > 0
 
     def of_words(words: Column) -> Column:
@@ -74,10 +75,11 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     words = F.array_remove(F.split("body", WORD_BREAK), "")
     lines = F.filter(F.split("body", LINE_BREAK), has_word)
+    kept = ["id", "host", "key", *(["document"] if whole else [])]
     return rows.select(
-        "id", "host", "key", bind(words, of_words).alias("w"), bind(lines, of_lines).alias("l"),
+        *kept, bind(words, of_words).alias("w"), bind(lines, of_lines).alias("l"),
         F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-    ).select("id", "host", "key", "w.*", "n_symbols", "l.*")
+    ).select(*kept, "w.*", "n_symbols", "l.*")
 
 
 def name_carriers(measures: DataFrame, common: DataFrame) -> DataFrame:
@@ -115,6 +117,11 @@ def frequent_lines(measures: DataFrame, min_documents: int, share: float) -> Dat
     return above_limit(name_carriers(measures, materialize(common, "common-lines")))
 
 
+def fails_base() -> Column:
+    """Fewer than 50 words, or over half of them in repeated windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                   min_documents: int = 20, share: float = 0.002, min_left: float = 0.4) -> DataFrame:
     """One row per input row: measures, ``base_failed``, ``kept``, and the hashes of its frequent lines.
@@ -131,7 +138,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lost = (lines.join(frequent_lines(measures, min_documents, share), ["host", "line"]).groupBy("row")
             .agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("frequent_lines")))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    base_failed = fails_base()
     left = total - F.coalesce("lost_chars", F.lit(0))
     return (measures.withColumn("total_chars", total).join(lost, "row", "left")
             .select(F.col("id").alias(id_col), "host", "key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -141,22 +148,28 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        chars_col: str | None = "n_chars", **limits: float) -> DataFrame:
-    """The documents that pass, with all their columns, without their frequent lines.
+                        chars_col: str | None = "n_chars", min_documents: int = 20, share: float = 0.002, min_left: float = 0.4) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns, without their frequent lines.
+
+    Texts are judged and cut where they lie; only the hosts' frequent lines travel.
 
     ``chars_col``, if given, gets the new length of each text that changed.
     """
-    verdicts = (judge_quality(docs, id_col, text_col, host_col, **limits).where("kept")
-                .groupBy(F.col(id_col).alias("id"), "host", "key").agg(F.first("frequent_lines").alias("frequent")))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(host_col).alias("row_host"),
-                       text_key(F.col(text_col)).alias("row_key"))
-    passed = rows.join(verdicts, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_host") == F.col("host"))
-                       & (F.col("row_key") == F.col("key")))
-    text = F.col(f"row.{text_col}")
-    rest = F.array_join(F.filter(F.split(text, LINE_BREAK), lambda x: ~F.array_contains("frequent", line_hash(x))), LINE_BREAK)
+    measures = materialize(measure_texts(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "measures")
+    known = frequent_lines(measures, min_documents, share).groupBy("host").agg(F.collect_set("line").alias("known"))
+    known = materialize(known, "frequent-lines")
+    release(measures)
+    judged = measure_texts(docs, id_col, text_col, host_col, whole=True).join(known, "host", "left")
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    frequent = F.filter("lines", lambda x: F.array_contains("known", x["line"]))
+    judged = judged.withColumn("frequent", frequent)
+    left = chars("lines") - chars("frequent")
+    passed = judged.where(F.when(fails_base(), F.lit(False)).otherwise(left >= min_left * chars("lines")))
+    text = F.col(f"document.`{text_col}`")
+    rest = F.array_join(F.filter(F.split(text, LINE_BREAK), lambda x: ~F.array_contains(F.transform("frequent", lambda f: f["line"]), line_hash(x))), LINE_BREAK)
     changed = F.size("frequent") > 0
-    passed = passed.select("row", F.when(changed, rest).otherwise(text).alias("rest"), changed.alias("changed"))
+    passed = passed.select("document", F.when(changed, rest).otherwise(text).alias("rest"), changed.alias("changed"))
     new = {text_col: F.col("rest")}
     if chars_col in docs.columns:
-        new[chars_col] = F.when(F.col("changed"), F.length("rest").cast(docs.schema[chars_col].dataType)).otherwise(F.col(f"row.{chars_col}"))
-    return passed.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+        new[chars_col] = F.when(F.col("changed"), F.length("rest").cast(docs.schema[chars_col].dataType)).otherwise(F.col(f"document.`{chars_col}`"))
+    return passed.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

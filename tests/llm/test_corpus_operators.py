@@ -276,3 +276,11 @@ def test_more_than_128_languages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = language_spans.label_languages(docs, language_spans.train(docs)).collect()
     assert sum(r["lang"] == f"l{r['doc_id']:03}" for r in got) >= 195
+
+
+def test_kept_documents_are_those_judged_good(docs):
+    """Documents with nulls, repeated rows and a shared notice: the verdicts and the surviving rows agree."""
+    verdicts = Counter(r["doc_id"] for r in line_quality.judge_quality(docs, min_documents=3).collect() if r["kept"])
+    kept = line_quality.keep_good_documents(docs, min_documents=3)
+    assert kept.columns == docs.columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == verdicts and verdicts
