@@ -41,6 +41,8 @@ from litscope.llm.shingles import HASH_BITS, MOST_TEXTS, U, mix, shingle_sets
 from litscope.session import materialize, release, ship_package
 
 SLICE = 1 << 20
+#: Signatures that are dealt out to their buckets at once.
+DEALT = 1 << 20
 #: Cells of a sketch, and most sets of a block that are compared by sketch at once.
 CELLS, BLOCK = 1024, 1024
 #: Bytes that a text counts as besides its own, so that no slice holds more than MOST_TEXTS.
@@ -131,10 +133,21 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
     types = [pa.int64(), key_type, pa.int32(), pa.int64(), pa.int32(), pa.binary()]
     names = ["id", "key", "n", "shingles", "bucket", "block"]
 
+    def deal(kept: list[list[np.ndarray]]) -> pa.RecordBatch:
+        marks, owners = (np.concatenate(part) for part in zip(*kept, strict=True))
+        place = ((marks >> U(40)) * U(buckets) >> U(24)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        marks, owners, place = marks[order], owners[order], place[order]
+        edges = np.searchsorted(place, np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(edges))
+        blocks = [marks[edges[b]:edges[b + 1]].tobytes() + owners[edges[b]:edges[b + 1]].tobytes() for b in used]
+        n = len(used)
+        return pa.RecordBatch.from_arrays([pa.nulls(n, t) for t in types[:4]] + [pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=names)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[list[np.ndarray]] = []
         for batch in batches:
             raw, offsets = utf8(batch.column(2))
-            kept: list[list[np.ndarray]] = []
             for first, last in slices(np.diff(offsets) + LEAST, SLICE):
                 at = offsets[first:last + 1]
                 keys, counts = shingle_sets(raw[at[0]:at[-1]], at - at[0], words)
@@ -148,17 +161,11 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
                      pa.array(sets.view(np.int64)), pa.nulls(n, pa.int32()), sketches_of(keys, n)], names=names)
                 marks, owners = signatures(keys, counts, bands)
                 kept.append([marks, sets[owners]])
-            if not kept:
-                continue
-            marks, owners = (np.concatenate(part) for part in zip(*kept, strict=True))
-            place = ((marks >> U(40)) * U(buckets) >> U(24)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            marks, owners, place = marks[order], owners[order], place[order]
-            edges = np.searchsorted(place, np.arange(buckets + 1))
-            used = np.flatnonzero(np.diff(edges))
-            blocks = [marks[edges[b]:edges[b + 1]].tobytes() + owners[edges[b]:edges[b + 1]].tobytes() for b in used]
-            n = len(used)
-            yield pa.RecordBatch.from_arrays([pa.nulls(n, t) for t in types[:4]] + [pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=names)
+                if sum(len(marks) for marks, _ in kept) > DEALT:
+                    yield deal(kept)
+                    kept = []
+        if kept:
+            yield deal(kept)
 
     return docs.mapInArrow(freeing(read), BLOCKS_SCHEMA)
 
