@@ -8,11 +8,11 @@ from litscope.operators import cleaning
 
 # Made-up titles and author lines exercising the tokenizer and cleaner rules.
 TRICKY = [
-    "Job attitudes; review of research.",
-    "The statistical power of abnormal-social psychological research : a review .",
-    "Literature review of Industry 4.0 and related technologies",
-    "Note on a paper of John W. Miles",
-    "Research review /teacher learning: What matters",
+    "Crop rotations; survey of methods.",
+    "The water demand of semi-arid hillside orchards : a survey .",
+    "Field guide to Irrigation 4.0 and similar tools",
+    "Reply to a letter of Ada K. Stone",
+    "Harvest survey /farmer training: Which works",
     'He said "quoted, text" and (\"nested\") it',
     "isn't it novel? We'll see; they'd've... done--it",
     "U.S. policy. e.g. end... wait-- 1. a. é.",
@@ -35,10 +35,10 @@ def test_tokenize_matches_plain_rules(spark):
 
 
 def test_tokenize_examples(spark):
-    got = run_col(spark, ["Job attitudes; review of research."], tx.tokenize)
-    assert got[0] == ["job", "attitudes", ";", "review", "of", "research", "."]
-    got = run_col(spark, ["Note on John W. Miles 4.0 /teacher abnormal-social"], tx.tokenize)
-    assert got[0] == ["note", "on", "john", "w.", "miles", "4.0", "/teacher", "abnormal-social"]
+    got = run_col(spark, ["Crop rotations; survey of methods."], tx.tokenize)
+    assert got[0] == ["crop", "rotations", ";", "survey", "of", "methods", "."]
+    got = run_col(spark, ["Letter to Ada K. Stone 4.0 /farmer semi-arid"], tx.tokenize)
+    assert got[0] == ["letter", "to", "ada", "k.", "stone", "4.0", "/farmer", "semi-arid"]
 
 
 def test_drop_stopwords_keeps_order_and_multichar_punct(spark):
