@@ -119,21 +119,43 @@ def sketches_of(keys: np.ndarray, sets: int) -> pa.Array:
     return pa.array([row.tobytes() for row in np.packbits(odd.astype(np.uint8), axis=1)], pa.binary())
 
 
-BLOCKS_SCHEMA = "id bigint, key struct<hash:bigint,crc:bigint,bytes:bigint>, n int, shingles bigint, bucket int, block binary"
+def hashed_sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row ranges of a text column, each with its shingles, as by ``shingle_sets``, and a hash of every set, 0 if empty."""
+    raw, offsets = utf8(column)
+    for first, last in slices(np.diff(offsets) + LEAST, SLICE):
+        at = offsets[first:last + 1]
+        keys, counts = shingle_sets(raw[at[0]:at[-1]], at - at[0], words)
+        sets = np.zeros(len(counts), U)
+        full = np.flatnonzero(counts)
+        if len(full):
+            sets[full] = mix(np.add.reduceat(mix(keys & U((1 << HASH_BITS) - 1)), (np.cumsum(counts) - counts)[full]) + counts[full].astype(U))
+        yield first, last, keys, counts, sets
+
+
+def read_sets(rows: DataFrame, words: int) -> DataFrame:
+    """Per row (id, key, text): id, key, and the size ``n``, hash ``shingles`` and sketch of its set."""
+    key_type = pa.struct([("hash", pa.int64()), ("crc", pa.int64()), ("bytes", pa.int64())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, keys, counts, sets in hashed_sets(batch.column(2), words):
+                n = last - first
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, n), batch.column(1).slice(first, n).cast(key_type), pa.array(counts.astype(np.int32)),
+                     pa.array(sets.view(np.int64)), sketches_of(keys, n)], names=["id", "key", "n", "shingles", "sketch"])
+
+    return rows.mapInArrow(freeing(read), "id bigint, key struct<hash:bigint,crc:bigint,bytes:bigint>, n int, shingles bigint, sketch binary")
 
 
-def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -> DataFrame:
-    """Two kinds of rows: per document the size, hash and sketch of its set, and per bucket a block of signatures.
+def deal_signatures(texts: DataFrame, words: int, similarity: Fraction, buckets: int) -> DataFrame:
+    """(bucket, block): the signatures of the texts' sets, in blocks for the buckets that compare them.
 
-    A block holds the signatures of a batch's distinct sets that fall into the
-    bucket: their number, the signatures, and the hashes of their sets.
+    A block holds signatures of a task's sets that fall into the bucket, then
+    the hashes of their sets.  Copies of a set count once in each block.
     """
     bands = size_bands(similarity, LARGEST)
-    key_type = pa.struct([("hash", pa.int64()), ("crc", pa.int64()), ("bytes", pa.int64())])
-    types = [pa.int64(), key_type, pa.int32(), pa.int64(), pa.int32(), pa.binary()]
-    names = ["id", "key", "n", "shingles", "bucket", "block"]
 
-    def deal(kept: list[list[np.ndarray]]) -> pa.RecordBatch:
+    def deal(kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         marks, owners = (np.concatenate(part) for part in zip(*kept, strict=True))
         place = ((marks >> U(40)) * U(buckets) >> U(24)).astype(np.int64)
         order = np.argsort(place, kind="stable")
@@ -141,33 +163,26 @@ def read_sets(docs: DataFrame, words: int, similarity: Fraction, buckets: int) -
         edges = np.searchsorted(place, np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(edges))
         blocks = [marks[edges[b]:edges[b + 1]].tobytes() + owners[edges[b]:edges[b + 1]].tobytes() for b in used]
-        n = len(used)
-        return pa.RecordBatch.from_arrays([pa.nulls(n, t) for t in types[:4]] + [pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=names)
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=["bucket", "block"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[list[np.ndarray]] = []
+        kept: list[tuple[np.ndarray, np.ndarray]] = []
+        seen = np.zeros(0, U)
         for batch in batches:
-            raw, offsets = utf8(batch.column(2))
-            for first, last in slices(np.diff(offsets) + LEAST, SLICE):
-                at = offsets[first:last + 1]
-                keys, counts = shingle_sets(raw[at[0]:at[-1]], at - at[0], words)
-                sets = np.zeros(len(counts), U)
-                full = np.flatnonzero(counts)
-                if len(full):
-                    sets[full] = mix(np.add.reduceat(mix(keys & U((1 << HASH_BITS) - 1)), (np.cumsum(counts) - counts)[full]) + counts[full].astype(U))
-                n = last - first
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), batch.column(1).slice(first, n).cast(key_type), pa.array(counts.astype(np.int32)),
-                     pa.array(sets.view(np.int64)), pa.nulls(n, pa.int32()), sketches_of(keys, n)], names=names)
-                marks, owners = signatures(keys, counts, bands)
-                kept.append([marks, sets[owners]])
+            for _, _, keys, counts, sets in hashed_sets(batch.column(0), words):
+                new = np.zeros(len(sets), bool)
+                new[np.unique(sets, return_index=True)[1]] = True
+                new &= ~np.isin(sets, seen)
+                seen = np.concatenate([seen, sets[new]])
+                marks, owners = signatures(keys[new[(keys >> U(HASH_BITS)).astype(np.int64)]], np.where(new, counts, 0), bands)
+                kept.append((marks, sets[owners]))
                 if sum(len(marks) for marks, _ in kept) > DEALT:
                     yield deal(kept)
-                    kept = []
+                    kept, seen = [], np.zeros(0, U)
         if kept:
             yield deal(kept)
 
-    return docs.mapInArrow(freeing(read), BLOCKS_SCHEMA)
+    return texts.mapInArrow(freeing(read), "bucket int, block binary")
 
 
 def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
@@ -203,7 +218,7 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
         if parts:
             yield find(parts)
 
-    return (blocks.select("bucket", "block").repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    return (blocks.repartition(partitions, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(freeing(group), "signature bigint, shingles bigint, sets bigint"))
 
 
@@ -303,12 +318,10 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
     ship_package(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(F.col(text_col)).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    made = materialize(read_sets(rows, words, similarity, 4 * partitions), "signatures")
-    sets = materialize(made.where("bucket is null").drop("bucket"), "sets")
+    sets = materialize(read_sets(rows, words), "sets")
     sketches = (sets.where("n > 0").groupBy("shingles")
-                .agg(F.first(F.col("n").cast("long")).alias("size"), F.first("block").alias("sketch")))
-    shared = materialize(shared_signatures(made.where("bucket is not null"), partitions), "shared")
-    release(made)
+                .agg(F.first(F.col("n").cast("long")).alias("size"), F.first("sketch").alias("sketch")))
+    shared = materialize(shared_signatures(deal_signatures(rows.select("text"), words, similarity, 4 * partitions), partitions), "shared")
 
     chosen = (sets.where("n > 0").join(shared.select("shingles").distinct(), "shingles")
               .groupBy("shingles").agg(F.min(F.struct("id", "key")).alias("one")).select("shingles", "one.*"))
