@@ -9,7 +9,9 @@ so the 20-fold window replication applies to cell counts, not to events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Cumulative histogram bucket bounds (seconds) of the request-duration metric.
@@ -142,3 +144,41 @@ def query_yield(events: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "failure").alias("failures"),
         F.sum(papers_expr()).alias("papers"),
     )
+
+
+def over_earlier(rows: DataFrame, keys: list[str], part: str, order: list[str], fold: Callable[[Column | str], Column], value: Column, name: str) -> DataFrame:
+    """The rows with ``fold`` (a sum or maximum) of ``value`` over all earlier rows of their ``keys``; null for the first.
+
+    Rows are folded within parts, whose order must agree with ``order``, and the
+    parts' results among themselves, so no task sorts all rows of a key.
+    """
+    within = Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_value", value)
+    parts = rows.groupBy(*keys, part).agg(fold("_value").alias("_part")).select(*keys, part, fold("_part").over(before).alias("_before"))
+    folded = rows.select("*", fold("_value").over(within).alias("_within")).join(parts, [*keys, part])
+    both = F.array_compact(F.array("_within", "_before"))
+    total = F.array_max(both) if fold is F.max else F.when(F.size(both) > 0, F.aggregate(both, F.lit(0).cast("long"), lambda a, b: a + b))
+    return folded.withColumn(name, total).drop("_value", "_within", "_before")
+
+
+def lookup_retries(events: DataFrame, most: int = 5) -> DataFrame:
+    """API lookups rebuilt from their attempts, numbered from 1 within run and type.
+
+    A lookup ends with its first success ('success') or its failure number
+    ``most`` ('skipped'); one that the log leaves unfinished is 'open'.
+    """
+    keys, order = ["run_id", "type"], ["ts", "event_id"]
+    calls = (events.where(F.col("type").isin(API_TYPES))
+             .select(*keys, *order, F.date_trunc("hour", "ts").alias("hour"), (F.col("status") == "success").alias("ok"),
+                     F.coalesce(F.col("http_status") == 429, F.lit(False)).alias("refused")))
+    nth = lambda rows, name: over_earlier(rows, keys, "hour", order, F.sum, F.lit(1).cast("long"), name).withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    calls = over_earlier(nth(calls, "nth"), keys, "hour", order, F.max, F.when(F.col("ok"), F.col("nth")), "last_ok")
+    tried = F.pmod(F.col("nth") - F.coalesce("last_ok", F.lit(0)) - 1, F.lit(most))
+    lookups = calls.groupBy(*keys, (F.col("nth") - tried).alias("first")).agg(
+        F.count("*").cast("int").alias("attempts"), F.count_if("refused").cast("int").alias("refused"), F.bool_or("ok").alias("ok"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    lookups = nth(lookups.select("*", F.col("first_ts").alias("ts"), F.col("first").alias("event_id"), F.date_trunc("hour", "first_ts").alias("hour")), "lookup")
+    outcome = F.when(F.col("ok"), "success").when(F.col("attempts") == most, "skipped").otherwise("open")
+    seconds = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1e6)
+    return lookups.select(*keys, "lookup", "attempts", "refused", outcome.alias("outcome"), "first_ts", seconds.alias("seconds"))

@@ -12,7 +12,8 @@ from litscope.operators import terms as tm
 from litscope.operators import vectors as vo
 from litscope.operators.cleaning import stop_list_words
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import reuse_stage
+from litscope.session import reuse_stage, scratch_dir
+from litscope.sources import csv_io
 from litscope.sources.tables import read_table, table_path
 
 MAX_FEATURES = 1000
@@ -83,18 +84,17 @@ def _final_fit(spark: SparkSession, base_dir: str):
 def cluster_titles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole clustering run; each cleaned title gets its cluster of the best-k final fit.
 
-    With ``out_dir`` the labelled titles (per dataset), the cluster sizes and
-    the final model (centroids) are written there.
+    The labelled titles (per dataset), the cluster sizes and the final model
+    (centroids) go to ``out_dir``, or to the checkpoint folder without it.
     """
     cleaned, assigned, cents = _final_fit(spark, base_dir)
     out = assigned.join(cleaned.select("record_id", "CleanedTitle"), "record_id").select(
         "record_id", "dataset", "CleanedTitle", F.col("cluster").cast("int").alias("Cluster")
     )
-    if out_dir:
-        out.write.mode("overwrite").partitionBy("dataset").option("header", "true").csv(os.path.join(out_dir, "titles"))
-        sizes = cluster_sizes(assigned, cents)
-        sizes.write.mode("overwrite").parquet(os.path.join(out_dir, "sizes"))
-        cents.write.mode("overwrite").parquet(os.path.join(out_dir, "model"))
+    folder = out_dir or scratch_dir(spark, "title-clusters")
+    csv_io.write_records(out, os.path.join(folder, "titles"), ["record_id", "CleanedTitle", "Cluster"], partition_by="dataset")
+    cluster_sizes(assigned, cents).write.mode("overwrite").parquet(os.path.join(folder, "sizes"))
+    cents.write.mode("overwrite").parquet(os.path.join(folder, "model"))
     return out
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscope.operators import authors, cleaning
+from litscope.operators import authors, catalogue, cleaning
 from litscope.operators import collect as co
 from litscope.operators.paper_table import PaperTable
+from litscope.plans import corpus
 from litscope.session import materialize, scratch_dir
 from litscope.sources import csv_io, html, responses
 from litscope.sources.tables import read_table
@@ -24,27 +25,27 @@ def page_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.page_requests(query_list(spark, base_dir), SEARCH_BASE_URL, pages=50)
 
 
-def collect_html_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def html_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "result_pages").where((F.col("http_status") == 200) & F.col("body").isNotNull())
     return html.extract_html_results(pages, "page_id", carry=["query"]).select(
         "page_id", "pos", "query", "title", "authors", "link"
     )
 
 
-def collect_search_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def search_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     resp = read_table(spark, base_dir, "serp_responses")
     return responses.search_results(resp, "response_id", carry=["query"]).select(
         "response_id", "pos", "query", "title", "authors", "link"
     )
 
 
-def collect_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def found_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """HTML results followed by API results, every row kept."""
-    h = collect_html_titles(spark, base_dir).select(
+    h = html_titles(spark, base_dir).select(
         F.lit("html").alias("source"), F.col("page_id").alias("source_id"), "pos", "query",
         F.col("title").alias("Title"), F.col("authors").alias("Authors"), "link",
     )
-    a = collect_search_titles(spark, base_dir).select(
+    a = search_titles(spark, base_dir).select(
         F.lit("api").alias("source"), F.col("response_id").alias("source_id"), "pos", "query",
         F.col("title").alias("Title"), F.col("authors").alias("Authors"), "link",
     )
@@ -56,6 +57,28 @@ def write_titles(titles: DataFrame, out_dir: str) -> None:
     csv_io.write_records(titles, out_dir, ["Title", "Authors"])
 
 
+def save_titles(titles: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write the titles table to ``out_dir``, or to the checkpoint folder without it, and return the titles."""
+    titles = materialize(titles, "found-titles")
+    write_titles(titles, out_dir or scratch_dir(titles.sparkSession, "titles"))
+    return titles
+
+
+def collect_html_titles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Titles of all landed result pages, also written as the titles table."""
+    return save_titles(html_titles(spark, base_dir), out_dir)
+
+
+def collect_search_titles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Titles of all landed search responses, also written as the titles table."""
+    return save_titles(search_titles(spark, base_dir), out_dir)
+
+
+def collect_titles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Titles of pages and search responses, also written as the titles table."""
+    return save_titles(found_titles(spark, base_dir), out_dir)
+
+
 def id_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.paper_id_entries(
         read_table(spark, base_dir, "id_responses"), carry=["query", "response_id", "fetched_at"]
@@ -66,14 +89,26 @@ def paper_ids_per_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.ids_per_query(id_entries(spark, base_dir)).select("query", "paper_id", "n_responses")
 
 
-def collect_paper_ids(spark: SparkSession, base_dir: str, limit: int = 10_000) -> DataFrame:
+def paper_ids(spark: SparkSession, base_dir: str, limit: int = 10_000) -> DataFrame:
     return co.union_ids(co.cap_ids(co.ids_per_query(id_entries(spark, base_dir)), limit)).select(
         "paper_id", "n_queries", "first_seen"
     )
 
 
+def write_table(table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Overwrite ``out_dir``, or a new checkpoint folder without it, with the table as Parquet and return what was written."""
+    folder = out_dir or scratch_dir(table.sparkSession, name)
+    table.write.mode("overwrite").parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def collect_paper_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The set of paper IDs that the searches found, written as a table."""
+    return write_table(paper_ids(spark, base_dir), "paper-ids", out_dir)
+
+
 def plan_metadata_batches(spark: SparkSession, base_dir: str, size: int = 100) -> DataFrame:
-    return co.id_batches(collect_paper_ids(spark, base_dir), size)
+    return co.id_batches(paper_ids(spark, base_dir), size)
 
 
 def flattened_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,10 +116,11 @@ def flattened_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.metadata_records(resp, "response_id", carry=["fetched_at"])
 
 
-def collect_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flattened_metadata(spark, base_dir).select(
-        "response_id", "pos", "paper_id", "title", "abstract", "authors", "venue", "publisher", "year", "doi"
-    )
+def collect_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full records of all landed metadata, also written as header CSV if there are any."""
+    records = materialize(flattened_metadata(spark, base_dir).select("response_id", "pos", "paper_id", *co.RECORD_FIELDS), "metadata")
+    write_full_records(records, out_dir or scratch_dir(spark, "full-records"))
+    return records
 
 
 def write_full_records(records: DataFrame, out_dir: str) -> bool:
@@ -96,13 +132,34 @@ def write_full_records(records: DataFrame, out_dir: str) -> bool:
     return True
 
 
-def latest_paper_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return co.latest_papers(flattened_metadata(spark, base_dir))
+def latest_paper_metadata(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge all landed metadata into the paper table and return its rows, with the number of landed fetches of each paper.
+
+    The table is in ``table_dir``, or new in the checkpoint folder without it.
+    """
+    landed = read_table(spark, base_dir, "metadata_responses")
+    flat = materialize(responses.metadata_records(landed, "response_id", carry=["fetched_at", "run_id"]), "metadata")
+    table = PaperTable(spark, table_dir or scratch_dir(spark, "paper-table"))
+    table.merge(flat)
+    fetches = flat.groupBy("paper_id").agg(F.count("*").alias("n_fetches"))
+    return table.read().join(fetches, "paper_id", "left").select(
+        "paper_id", *co.RECORD_FIELDS, "fetched_at", F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"))
+
+
+def paper_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each paper's metadata with its time of validity, written as a table."""
+    return write_table(co.paper_history(flattened_metadata(spark, base_dir)), "paper-history", out_dir)
+
+
+def paper_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One entry per paper from the records of all collections, written as a table."""
+    abstracts = corpus.normalize_missing(spark, base_dir).select("record_id", F.col("abstract").alias("Abstract"))
+    return write_table(catalogue.merge_records(corpus.cleaned_corpus(spark, base_dir).join(abstracts, "record_id")), "catalogue", out_dir)
 
 
 def enrich_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    ids = collect_paper_ids(spark, base_dir).select("paper_id")
-    papers = latest_paper_metadata(spark, base_dir)
+    ids = paper_ids(spark, base_dir).select("paper_id")
+    papers = co.latest_papers(flattened_metadata(spark, base_dir))
     return ids.join(papers, "paper_id", "inner").select("paper_id", *co.RECORD_FIELDS)
 
 
@@ -300,3 +357,15 @@ WITH ids AS ({COLLECT_PAPER_IDS_SQL}), papers AS ({LATEST_PAPER_METADATA_SQL})
 SELECT p.paper_id, title, abstract, authors, venue, publisher, year, doi
 FROM ids JOIN papers p ON ids.paper_id = p.paper_id
 """
+
+PAPER_HISTORY_SQL = f"""
+WITH flat AS ({COLLECT_METADATA_SQL.replace("SELECT response_id, pos, paper_id, title", "SELECT fetched_at, response_id, pos, paper_id, title")}),
+states AS (SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY paper_id, fetched_at ORDER BY response_id DESC, pos DESC) = 1),
+compared AS (
+  SELECT *, row_number() OVER w AS nth, concat_ws(',', {", ".join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER w THEN '{f}' END" for f in co.RECORD_FIELDS)}) AS differs
+  FROM states WINDOW w AS (PARTITION BY paper_id ORDER BY fetched_at)
+)
+SELECT paper_id, (row_number() OVER v)::INT AS version, {", ".join(co.RECORD_FIELDS)}, fetched_at AS valid_from,
+       lead(fetched_at) OVER v AS valid_to, CASE WHEN nth = 1 THEN '' ELSE differs END AS changed
+FROM compared WHERE nth = 1 OR differs <> '' WINDOW v AS (PARTITION BY paper_id ORDER BY fetched_at)
+"""

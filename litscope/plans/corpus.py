@@ -42,8 +42,9 @@ def cleaned_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def clean_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned_corpus(spark, base_dir)
+def clean_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned records, also written per dataset to ``out_dir``, or to the checkpoint folder without it."""
+    return write_clean_corpus(spark, base_dir, out_dir or scratch_dir(spark, "cleaned-csv"))
 
 
 def write_clean_corpus(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -127,9 +128,10 @@ def build_content(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.build_content(cleaned_corpus(spark, base_dir))
 
 
-def export_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned records as JSON objects of strings, in the export column order."""
+def export_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned records as JSON objects of strings, in the export column order, also written as JSON Lines."""
     cleaned = cleaned_corpus(spark, base_dir)
+    json_io.write_json_lines(cleaned, out_dir or scratch_dir(spark, "json-lines"))
     return cleaned.select("record_id", json_io.string_object(cleaned).alias("json"))
 
 

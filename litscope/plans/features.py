@@ -11,6 +11,7 @@ from litscope.operators import terms as tm
 from litscope.operators import wordcloud
 from litscope.operators.cleaning import stop_list_words
 from litscope.plans.corpus import cleaned_corpus
+from litscope.session import scratch_dir
 from litscope.sources.tables import read_table
 
 MAX_FEATURES = 1000
@@ -58,19 +59,18 @@ def vectorize_summary(terms: DataFrame, vocab: DataFrame, weights: DataFrame) ->
 
 
 def vectorize_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit vocabularies, build TF-IDF matrices, optionally write both, and report their shapes."""
+    """Fit vocabularies, build TF-IDF matrices, write both, and report their shapes.
+
+    The tables go to ``out_dir``, or to the checkpoint folder without it.
+    """
     terms = title_terms(spark, base_dir)
     vocab = tm.fit_vocabulary(terms, MAX_FEATURES)
     weights = tm.tfidf(terms, vocab)
-    if out_dir:
-        vocab.select("dataset", "term", "term_index").write.mode("overwrite").partitionBy("dataset").parquet(
-            os.path.join(out_dir, "vocabulary")
-        )
-        weights.select("dataset", "record_id", "term_index", "weight").write.mode("overwrite").partitionBy(
-            "dataset"
-        ).parquet(os.path.join(out_dir, "tfidf"))
-        vocab = spark.read.parquet(os.path.join(out_dir, "vocabulary"))
-        weights = spark.read.parquet(os.path.join(out_dir, "tfidf"))
+    folder = out_dir or scratch_dir(spark, "vectors")
+    written = {"vocabulary": vocab.select("dataset", "term", "term_index"), "tfidf": weights.select("dataset", "record_id", "term_index", "weight")}
+    for name, table in written.items():
+        table.write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(folder, name))
+    vocab, weights = (spark.read.parquet(os.path.join(folder, name)) for name in written)
     return vectorize_summary(terms, vocab, weights)
 
 

@@ -42,6 +42,11 @@ def latest_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return mon.latest_run(events(spark, base_dir))
 
 
+def lookup_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many attempts each API lookup took, how long, and which were given up."""
+    return mon.lookup_retries(events(spark, base_dir))
+
+
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return mon.run_summary(events(spark, base_dir))
 
@@ -159,3 +164,22 @@ FROM ev WHERE query IS NOT NULL GROUP BY query
 """
 
 MONITOR_STREAM_SQL = EVENTS_CTE + "SELECT type, status, count(*) AS requests FROM ev GROUP BY type, status"
+
+LOOKUP_RETRIES_SQL = f"""
+WITH RECURSIVE calls AS (
+  SELECT l.run_id, l.type, l.event_id, l.ts, l.http_status, s.status,
+         row_number() OVER (PARTITION BY l.run_id, l.type ORDER BY l.ts, l.event_id) AS nth
+  FROM (SELECT DISTINCT ON (event_id) * FROM request_log) l JOIN ({REQUEST_STATUS_SQL}) s USING (event_id)
+  WHERE l.type IN ('fetch_id', 'fetch_metadata')
+), walk AS (
+  SELECT *, 1::BIGINT AS lookup, 1 AS attempt FROM calls WHERE nth = 1
+  UNION ALL
+  SELECT c.*, w.lookup + (w.status = 'success' OR w.attempt = 5)::INT,
+         CASE WHEN w.status = 'success' OR w.attempt = 5 THEN 1 ELSE w.attempt + 1 END
+  FROM walk w JOIN calls c ON c.run_id = w.run_id AND c.type = w.type AND c.nth = w.nth + 1
+)
+SELECT run_id, type, lookup, count(*)::INT AS attempts, count(*) FILTER (http_status = 429)::INT AS refused,
+       CASE WHEN bool_or(status = 'success') THEN 'success' WHEN count(*) = 5 THEN 'skipped' ELSE 'open' END AS outcome,
+       min(ts) AS first_ts, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
+FROM walk GROUP BY run_id, type, lookup
+"""

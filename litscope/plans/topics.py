@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from litscope.operators import stats
 from litscope.operators import topics as tp
 from litscope.plans.corpus import cleaned_corpus
-from litscope.session import materialize, reuse_stage
+from litscope.session import materialize, reuse_stage, scratch_dir
 from litscope.sources import csv_io
 from litscope.sources.tables import read_table, table_path
 
@@ -57,17 +57,18 @@ def topic_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return tp.topic_distribution(docs).select("Topic", "count", "pct", "n_topics")
 
 
-def titles_by_topic(spark: SparkSession, base_dir: str, topic: int | str = 3) -> DataFrame:
-    """CleanedTitle and TopicName of one topic's records ('all' keeps every record)."""
+def titles_by_topic(spark: SparkSession, base_dir: str, topic: int | str = 3, out_dir: str | None = None) -> DataFrame:
+    """CleanedTitle and TopicName of one topic's records ('all' keeps every record), also written as header CSV.
+
+    The file goes to ``out_dir``, or to the checkpoint folder without it.
+    """
     docs = labelled_records(spark, base_dir)
     named = tp.attach_topic_names(docs, _info(spark, base_dir, docs))
     if str(topic) != "all":
         named = named.where(F.col("Topic") == int(topic))
-    return named.select("record_id", "CleanedTitle", "TopicName")
-
-
-def write_titles_by_topic(spark: SparkSession, base_dir: str, out_dir: str, topic: int | str = 3) -> None:
-    csv_io.write_records(titles_by_topic(spark, base_dir, topic), out_dir, ["CleanedTitle", "TopicName"])
+    named = materialize(named.select("record_id", "CleanedTitle", "TopicName"), "topic-titles")
+    csv_io.write_records(named, out_dir or scratch_dir(spark, "titles-by-topic"), ["CleanedTitle", "TopicName"])
+    return named
 
 
 def attach_topic_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ CASES = [
     ("plan_metadata_batches", collect.plan_metadata_batches, collect.PLAN_METADATA_BATCHES_SQL),
     ("collect_metadata", collect.collect_metadata, collect.COLLECT_METADATA_SQL),
     ("latest_paper_metadata", collect.latest_paper_metadata, collect.LATEST_PAPER_METADATA_SQL),
+    ("paper_history", collect.paper_history, collect.PAPER_HISTORY_SQL),
     ("enrich_ids", collect.enrich_ids, collect.ENRICH_IDS_SQL),
     ("request_status", monitor.request_status, monitor.REQUEST_STATUS_SQL),
     ("duration_histogram", monitor.duration_histogram, monitor.DURATION_HISTOGRAM_SQL),
@@ -32,6 +33,7 @@ CASES = [
     ("duration_bucket_rates", monitor.duration_bucket_rates, monitor.DURATION_BUCKET_RATES_SQL),
     ("latest_run", monitor.latest_run, monitor.LATEST_RUN_SQL),
     ("run_summary", monitor.run_summary, monitor.RUN_SUMMARY_SQL),
+    ("lookup_retries", monitor.lookup_retries, monitor.LOOKUP_RETRIES_SQL),
     ("query_yield", monitor.query_yield, monitor.QUERY_YIELD_SQL),
     ("l2_normalize", vectors.l2_normalize, vectors.L2_NORMALIZE_SQL),
     ("embedding_stats", vectors.embedding_stats, vectors.EMBEDDING_STATS_SQL),
