@@ -15,10 +15,11 @@ such signatures out if fewer of its partitions have one than agree.
 
 Sets that share a signature are compared exactly, but not all with each other.
 First each is compared with the hub, the one of them that shares signatures with
-most others; that joins most families of near copies.  What then still shares a
-signature across components is sifted by sketches: a sketch has the parities of
-the shingles' counts in 1,024 cells, and two sets differ in at least as many
-shingles as their sketches in cells.  Only pairs that pass are compared.
+most others; that joins most families of near copies.  Then follow those that
+still share a signature across components.  All pairs are first sifted by
+sketches: a sketch has the parities of the shingles' counts in 1,024 cells, and
+two sets differ in at least as many shingles as their sketches in cells.  Only
+the texts of pairs that pass are brought together and compared.
 """
 
 from __future__ import annotations
@@ -148,22 +149,28 @@ def read_sets(rows: DataFrame, words: int) -> DataFrame:
 
 
 def deal_signatures(texts: DataFrame, words: int, similarity: Fraction, buckets: int) -> DataFrame:
-    """(bucket, block): the signatures of the texts' sets, in blocks for the buckets that compare them.
+    """(bucket, marks, sets, counts): the signatures of the texts' sets, in blocks for the buckets that compare them.
 
-    A block holds signatures of a task's sets that fall into the bucket, then
-    the hashes of their sets.  Copies of a set count once in each block.
+    A signature's high bits choose its bucket, and its low 32 bits, the mark, tell
+    it from others there.  A block holds the marks of a task's sets that fall into
+    the bucket, set by set, with the hash of each set and the number of its marks.
+    Copies of a set count once in each block.
     """
     bands = size_bands(similarity, LARGEST)
 
     def deal(kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         marks, owners = (np.concatenate(part) for part in zip(*kept, strict=True))
         place = ((marks >> U(40)) * U(buckets) >> U(24)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        marks, owners, place = marks[order], owners[order], place[order]
-        edges = np.searchsorted(place, np.arange(buckets + 1))
-        used = np.flatnonzero(np.diff(edges))
-        blocks = [marks[edges[b]:edges[b + 1]].tobytes() + owners[edges[b]:edges[b + 1]].tobytes() for b in used]
-        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=["bucket", "block"])
+        order = np.lexsort((owners, place))
+        marks, owners, place = marks[order].astype(np.uint32), owners[order], place[order]
+        runs = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (place[1:] != place[:-1]))[:len(marks)])
+        counts = np.diff(runs, append=len(marks)).astype(np.uint32)
+        used = np.unique(place)
+        columns = [pa.array(used.astype(np.int32))]
+        for values, at in ((marks, place), (owners[runs], place[runs]), (counts, place[runs])):
+            edges = zip(np.searchsorted(at, used), np.searchsorted(at, used, side="right"), strict=True)
+            columns.append(pa.array([values[first:last].tobytes() for first, last in edges], pa.binary()))
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "marks", "sets", "counts"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, np.ndarray]] = []
@@ -182,14 +189,15 @@ def deal_signatures(texts: DataFrame, words: int, similarity: Fraction, buckets:
         if kept:
             yield deal(kept)
 
-    return texts.mapInArrow(freeing(read), "bucket int, block binary")
+    return texts.mapInArrow(freeing(read), "bucket int, marks binary, sets binary, counts binary")
 
 
 def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
     """(signature, shingles, sets) of every set that shares a signature; ``sets`` counts those that do."""
 
-    def find(parts: list[bytes]) -> pa.RecordBatch:
-        marks, owners = (np.concatenate([np.frombuffer(p, U).reshape(2, -1)[i] for p in parts]) for i in (0, 1))
+    def find(bucket: int, parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
+        marks, owners, counts = (np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*parts, strict=True), (np.uint32, U, np.uint32), strict=True))
+        owners = np.repeat(owners, counts)
         order = np.argsort(marks)
         marks, owners = marks[order], owners[order]
         again = np.zeros(len(marks), bool)
@@ -203,20 +211,21 @@ def shared_signatures(blocks: DataFrame, partitions: int) -> DataFrame:
         starts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[:len(marks)])
         sizes = np.diff(starts, append=len(marks))
         several = np.repeat(sizes > 1, sizes)
+        marks = marks.astype(U) + (U(bucket) << U(32))
         return pa.RecordBatch.from_arrays([pa.array(x[several].view(np.int64)) for x in (marks, owners, np.repeat(sizes, sizes))],
                                           names=["signature", "shingles", "sets"])
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []
         for batch in batches:
-            for bucket, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for bucket, *block in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if bucket != current and parts:
-                    yield find(parts)
+                    yield find(current, parts)
                     parts = []
                 current = bucket
                 parts.append(block)
         if parts:
-            yield find(parts)
+            yield find(current, parts)
 
     return (blocks.repartition(partitions, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(freeing(group), "signature bigint, shingles bigint, sets bigint"))
@@ -252,6 +261,25 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction
     return with_texts(pairs, texts).mapInArrow(freeing(test), "hub bigint, shingles bigint, similar boolean")
 
 
+def most_apart(sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """The most shingles that only one of two similar sets has, given the sum of their sizes."""
+    return sizes * (similarity.denominator - similarity.numerator) // (similarity.denominator + similarity.numerator)
+
+
+def sift_pairs(pairs: DataFrame, sketches: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (hub, shingles) whose sketches allow a link."""
+    hubs = sketches.select(F.col("shingles").alias("hub"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch"))
+    rows = pairs.join(hubs, "hub").join(sketches, "shingles").select("hub", "shingles", F.col("hub_size") + F.col("size"), "hub_sketch", "sketch")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [np.frombuffer(b"".join(batch.column(i).to_pylist()), U).reshape(-1, CELLS // 64) for i in (3, 4)]
+            apart = np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int64)
+            yield batch.select([0, 1]).filter(pa.array(apart <= most_apart(batch.column(2).to_numpy(), similarity)))
+
+    return rows.mapInArrow(freeing(test), "hub bigint, shingles bigint")
+
+
 def sift(unsettled: DataFrame, sketches: DataFrame, similarity: Fraction, partitions: int) -> DataFrame:
     """(hub, shingles): pairs of sets with a common signature, in different components, whose sketches allow a link.
 
@@ -274,7 +302,7 @@ def sift(unsettled: DataFrame, sketches: DataFrame, similarity: Fraction, partit
             for first in range(0, len(ids), 64):
                 part = np.s_[first:first + 64]
                 apart = np.bitwise_count(bits[part, None] ^ bits[None]).sum(2, dtype=np.int64)
-                most = (size[part, None] + size[None]) * (similarity.denominator - similarity.numerator) // (similarity.denominator + similarity.numerator)
+                most = most_apart(size[part, None] + size[None], similarity)
                 row, other = np.nonzero((apart <= most) & (ids[part, None] < ids[None]) & (component[part, None] != component[None]))
                 found.append((ids[part][row], ids[other]))
             hubs, others = (np.concatenate(side) for side in zip(*found, strict=True))
@@ -291,7 +319,8 @@ def link_sets(shared: DataFrame, texts: DataFrame, sketches: DataFrame, words: i
     hubs = (shared.join(weights, "shingles").groupBy("signature")
             .agg(F.max(F.struct("weight", "shingles")).alias("top")).select("signature", F.col("top.shingles").alias("hub")))
     members = materialize(shared.join(hubs, "signature").where("shingles <> hub").select("signature", "hub", "shingles"), "members")
-    tested = materialize(compare(members.select("hub", "shingles").distinct(), texts, words, similarity), "tested")
+    likely = materialize(sift_pairs(members.select("hub", "shingles").distinct(), sketches, similarity), "likely")
+    tested = materialize(compare(likely, texts, words, similarity), "tested")
     edges = tested.where("similar").select(F.col("hub").alias("a"), F.col("shingles").alias("b"))
     groups = connected_components(edges)
     placed = (members.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left")
