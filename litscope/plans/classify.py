@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from litscope.functions import text as tx
 from litscope.operators import classify as cl
+from litscope.operators import stats
 from litscope.operators import terms as tm
+from litscope.operators.label_audit import judge_labels
 from litscope.plans.corpus import cleaned_corpus
 from litscope.session import reuse_model, reuse_stage, scratch_dir
 from litscope.sources.tables import read_table, table_path
@@ -151,3 +153,11 @@ def save_topic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     a = cl.predictions(model, test).withColumnRenamed("prediction", "prediction_fitted")
     b = cl.predictions(loaded, test).select("record_id", F.col("prediction").alias("prediction_loaded"))
     return a.join(b, "record_id").withColumn("same", F.col("prediction_fitted") == F.col("prediction_loaded"))
+
+
+def label_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every labelled record with the field that all other labelled records suggest for its content, and whether they differ."""
+    content = stats.build_content(cleaned_corpus(spark, base_dir))
+    labels = read_table(spark, base_dir, "paper_labels").select("record_id", F.col("field").cast("int").alias("label"))
+    labelled = labels.join(content, "record_id")
+    return judge_labels(labelled.withColumn("terms", tx.unigrams("Content")), text="Content")
