@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from litscope.functions import vectors as vf
 from litscope.operators import density as dn
 from litscope.operators import embed as em
+from litscope.operators import neighbours
 from litscope.operators import topics as tp
 from litscope.operators.density_model import TopicModel
 from litscope.plans.corpus import cleaned_corpus
@@ -125,6 +126,11 @@ def label_new_records(spark: SparkSession, base_dir: str, model_dir: str | None
     return scored.withColumn("mean_confidence", F.lit(mean).cast("double"))
 
 
+def related_papers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every record with a vector, the ten other papers closest to it in meaning."""
+    return neighbours.related(read_table(spark, base_dir, "record_vectors"))
+
+
 def merge_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return _merged(spark, base_dir).select("record_id", "dataset", "Topic")
 
