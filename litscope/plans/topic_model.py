@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litscope.functions import text as tx
 from litscope.functions import vectors as vf
 from litscope.operators import density as dn
 from litscope.operators import embed as em
-from litscope.operators import neighbours
+from litscope.operators import mixtures, neighbours
 from litscope.operators import topics as tp
 from litscope.operators.density_model import TopicModel
 from litscope.plans.corpus import cleaned_corpus
@@ -131,6 +132,15 @@ def related_papers(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.related(read_table(spark, base_dir, "record_vectors"))
 
 
+def lda_topics(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each record's content as a mixture of 20 topics; the model is saved to ``model_dir``, or to the checkpoint folder without it."""
+    folder = model_dir or scratch_dir(spark, "topic-mixtures")
+    texts = materialize(content_records(spark, base_dir).select("record_id", tx.unigrams("Content").alias("terms")), "content-terms")
+    if mixtures.fit_mixtures(texts, folder):
+        return mixtures.describe(texts, folder)
+    return texts.select("record_id", F.lit(-1).alias("Topic"), F.lit(None).cast("array<double>").alias("mixture"), F.lit(None).cast("string").alias("words"))
+
+
 def merge_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return _merged(spark, base_dir).select("record_id", "dataset", "Topic")
 
