@@ -20,6 +20,9 @@ still share a signature across components.  All pairs are first sifted by
 sketches: a sketch has the parities of the shingles' counts in 1,024 cells, and
 two sets differ in at least as many shingles as their sketches in cells.  Only
 the texts of pairs that pass are brought together and compared.
+
+Whole documents hardly cross the network.  The ids of interest go to all tasks
+as bits, and only the documents that these point at are joined exactly.
 """
 
 from __future__ import annotations
@@ -49,6 +52,8 @@ CELLS, BLOCK = 1024, 1024
 #: Bytes that a text counts as besides its own, so that no slice holds more than MOST_TEXTS.
 LEAST = SLICE // MOST_TEXTS + 1
 LARGEST = 1 << 40
+#: Bits that ids are marked in; they take 2 MB at most.
+MARKS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -239,13 +244,32 @@ def paired_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, l
         yield first, last, [shingle_sets(raw[at[0]:at[-1]], at - at[0], words) for raw, at in parts]
 
 
+def mark_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with ``listed``: true if their ``id`` is in ``ids``, and for few others."""
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    bits = (ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits")))
+    marked = rows.withColumn("place", place).withColumn("word", F.expr("place div 64")).join(F.broadcast(bits), "word", "left")
+    return marked.withColumn("listed", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("place", "word", "bits")
+
+
+def texts_of(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """(shingles, text): for each set of the pairs (hub, shingles), one of the texts that have it."""
+    needed = pairs.select("shingles").union(pairs.select("hub")).distinct()
+    chosen = materialize(sets.where("n > 0").join(needed, "shingles").groupBy("shingles").agg(F.min(F.struct("id", "key")).alias("one"))
+                         .select("shingles", F.col("one.id").alias("one"), F.col("one.key").alias("of")), "chosen")
+    listed = mark_listed(rows, chosen.select(F.col("one").alias("id"))).where("listed").withColumn("key", text_key(F.col("text")))
+    texts = listed.join(chosen, F.col("id").eqNullSafe(F.col("one")) & (F.col("key") == F.col("of")))
+    return materialize(texts.select("shingles", "text").dropDuplicates(["shingles"]), "texts")
+
+
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     hubs = texts.select(F.col("shingles").alias("hub"), F.col("text").alias("hub_text"))
     return pairs.join(hubs, "hub").join(texts, "shingles").select("hub", "shingles", "hub_text", "text")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs (hub, shingles), with ``similar``: whether their sets reach the similarity."""
+def compare(pairs: DataFrame, sets: DataFrame, rows: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """The edges (a, b): those of the pairs (hub, shingles) whose sets reach the similarity."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,10 +279,12 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction
                 common = np.bincount((common >> U(HASH_BITS)).astype(np.int64), minlength=last - first)
                 union = sets[0][1] + sets[1][1] - common
                 similar = common * similarity.denominator >= union * similarity.numerator
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, last - first) for i in (0, 1)), pa.array(similar)],
-                                                 names=["hub", "shingles", "similar"])
+                yield pa.RecordBatch.from_arrays([batch.column(i).slice(first, last - first).filter(pa.array(similar)) for i in (0, 1)], names=["a", "b"])
 
-    return with_texts(pairs, texts).mapInArrow(freeing(test), "hub bigint, shingles bigint, similar boolean")
+    texts = texts_of(pairs, sets, rows)
+    edges = materialize(with_texts(pairs, texts).mapInArrow(freeing(test), "a bigint, b bigint"), "tested")
+    release(texts)
+    return edges
 
 
 def most_apart(sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -313,25 +339,26 @@ def sift(unsettled: DataFrame, sketches: DataFrame, similarity: Fraction, partit
             .mapInArrow(freeing(find), "hub bigint, shingles bigint").distinct())
 
 
-def link_sets(shared: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, similarity: Fraction, partitions: int) -> DataFrame:
+def link_sets(shared: DataFrame, sets: DataFrame, rows: DataFrame, words: int, similarity: Fraction, partitions: int) -> DataFrame:
     """(node, component) of the sets that are similar to another one, given the signatures that they share."""
+    sketches = (sets.where("n > 0").groupBy("shingles")
+                .agg(F.first(F.col("n").cast("long")).alias("size"), F.first("sketch").alias("sketch")))
     weights = shared.groupBy("shingles").agg(F.sum("sets").alias("weight"))
     hubs = (shared.join(weights, "shingles").groupBy("signature")
             .agg(F.max(F.struct("weight", "shingles")).alias("top")).select("signature", F.col("top.shingles").alias("hub")))
     members = materialize(shared.join(hubs, "signature").where("shingles <> hub").select("signature", "hub", "shingles"), "members")
     likely = materialize(sift_pairs(members.select("hub", "shingles").distinct(), sketches, similarity), "likely")
-    tested = materialize(compare(likely, texts, words, similarity), "tested")
-    edges = tested.where("similar").select(F.col("hub").alias("a"), F.col("shingles").alias("b"))
+    edges = compare(likely, sets, rows, words, similarity)
     groups = connected_components(edges)
     placed = (members.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left")
               .select("signature", "shingles", F.coalesce("component", "shingles").alias("component")))
     mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .where("low <> high").select("signature", "n"))
-    pairs = sift(placed.join(mixed, "signature"), sketches, similarity, partitions)
-    more = materialize(compare(pairs, texts, words, similarity).where("similar"), "tested")
+    pairs = materialize(sift(placed.join(mixed, "signature"), sketches, similarity, partitions), "likely")
+    more = compare(pairs, sets, rows, words, similarity)
     if more.isEmpty():
         return groups
-    return connected_components(edges.union(more.select("hub", "shingles")))
+    return connected_components(edges.union(more))
 
 
 def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(8, 10), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -346,20 +373,10 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: Fraction = Fractio
     spark = docs.sparkSession
     ship_package(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(F.col(text_col)).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sets = materialize(read_sets(rows, words), "sets")
-    sketches = (sets.where("n > 0").groupBy("shingles")
-                .agg(F.first(F.col("n").cast("long")).alias("size"), F.first("sketch").alias("sketch")))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sets = materialize(read_sets(rows.select("id", text_key(F.col("text")), "text"), words), "sets")
     shared = materialize(shared_signatures(deal_signatures(rows.select("text"), words, similarity, 4 * partitions), partitions), "shared")
-
-    chosen = (sets.where("n > 0").join(shared.select("shingles").distinct(), "shingles")
-              .groupBy("shingles").agg(F.min(F.struct("id", "key")).alias("one")).select("shingles", "one.*"))
-    texts = rows.join(chosen.select("shingles", F.col("id").alias("one"), F.col("key").alias("of")),
-                      F.col("id").eqNullSafe(F.col("one")) & (F.col("key") == F.col("of")))
-    texts = materialize(texts.select("shingles", "text").dropDuplicates(["shingles"]), "texts")
-
-    groups = link_sets(shared, texts, sketches, words, similarity, partitions)
-    release(texts)
+    groups = link_sets(shared, sets, rows, words, similarity, partitions)
     release(shared)
     member = sets.join(groups.withColumnRenamed("node", "shingles"), "shingles", "left").select(
         "id", "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "shingles")).alias("component"))
@@ -374,8 +391,10 @@ def drop_near_copies(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
     Documents without words are no copies of each other and stay.  Of equal
     rows with equal ids one stays.
     """
-    joined = join_similar(docs, words, similarity, id_col, text_col)
-    stays = joined.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("id"), "key").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("row_id"), text_key(F.col(text_col)).alias("row_key"))
-    kept = rows.join(stays, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key")))
-    return kept.dropDuplicates(["id", "key"]).select("row.*")
+    joined = join_similar(docs, words, similarity, id_col, text_col).withColumnRenamed(id_col, "id")
+    joined = materialize(joined.select("id", "key", F.col("id").eqNullSafe(F.col("component_id")).alias("stays")), "joined")
+    unsure = joined.groupBy("id").agg(F.count("*").alias("n"), F.bool_and("stays").alias("stay")).where("n > 1 or not stay")
+    rows = mark_listed(docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id")), unsure.select("id"))
+    listed = rows.where("listed").select("row", F.col("id").alias("row_id"), text_key(F.col("row")[text_col]).alias("row_key"))
+    kept = listed.join(joined.where("stays").distinct(), F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key")))
+    return rows.where("not listed").select("row.*").union(kept.dropDuplicates(["id", "key"]).select("row.*"))

@@ -142,6 +142,19 @@ def test_similar_documents_are_linked(docs, rows, empty, words, similarity):
     assert jaccard_join.join_similar(empty).count() == 0
 
 
+def test_only_documents_in_question_are_joined(spark):
+    # Made-up pages: most of them unlike, some copied with one word changed, some without id or given twice.
+    rng = random.Random(9)
+    table = [(i, sentence(rng, 80)) for i in range(500)]
+    table += [(1000 + i, table[i][1] + " again") for i in range(20)] + [table[30], (None, sentence(rng, 80)), (31, sentence(rng, 80))]
+    made = spark.createDataFrame(table, "doc_id long, text string")
+    kept = jaccard_join.drop_near_copies(made).collect()
+    assert Counter(map(tuple, kept)) == Counter(table[:500] + table[-2:])
+    ids = made.selectExpr("doc_id as id", "text")
+    listed = jaccard_join.mark_listed(ids, ids.where("id is null or id >= 1000").select("id")).where("listed").collect()
+    assert {r["id"] for r in listed} >= {None, *range(1000, 1020)} and len(listed) < 30
+
+
 def test_repeated_passages_go(docs, rows, empty):
     size, first = repeated_passages.LENGTH, {}
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
