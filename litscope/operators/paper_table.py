@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litscope.operators.collect import RECORD_FIELDS
@@ -17,6 +17,9 @@ from litscope.session import materialize, release
 
 #: What decides between two fetches of one paper: the later one, then the larger numbers.
 ORDER = ["fetched_at", "response_id", "pos"]
+COLUMNS = [*RECORD_FIELDS, "run_id", *ORDER]
+#: Whether a fetched row replaces what is held of its paper.
+NEWER = "held is null or struct(fetched_at, response_id, pos) > held"
 
 
 class PaperTable:
@@ -56,19 +59,35 @@ class PaperTable:
         A paper's stored row is replaced only by a later fetch, so neither the
         order of merges nor their repetition matters.
         """
-        columns = [*RECORD_FIELDS, "run_id", *ORDER]
-        latest = rows.groupBy("paper_id").agg(F.max_by(F.struct(*columns), F.struct(*ORDER)).alias("row")).select("paper_id", "row.*")
-        latest = materialize(latest.withColumn("bucket", F.pmod(F.xxhash64("paper_id"), F.lit(self.buckets)).cast("int")), "fetched-papers")
-        reached = [row["bucket"] for row in latest.select("bucket").distinct().collect()]
-        stored = self.read(buckets=reached)
-        held = stored.select("paper_id", F.struct(*ORDER).alias("held"))
-        newer = latest.join(held, "paper_id", "left").where(F.col("held").isNull() | (F.struct(*ORDER) > F.col("held"))).drop("held")
+        return self.store(self.with_held(self.latest(rows, "paper_id")).where(NEWER).drop("held"))
+
+    def merge_runs(self, rows: DataFrame) -> int:
+        """Merge the fetched rows of many runs, one run after another in order of ``run_id``, and return the number of buckets written.
+
+        Each paper's row goes through its runs by itself, so all runs take one
+        pass over the table, and only the rows that the last run leaves are written.
+        """
+        before = Window.partitionBy("paper_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+        turns = self.with_held(self.latest(rows, "paper_id", "run_id"))
+        replacing = turns.withColumn("held", F.greatest("held", F.max(F.struct(*ORDER)).over(before))).where(NEWER)
+        left = replacing.groupBy("paper_id", "bucket").agg(F.max_by(F.struct(*COLUMNS), F.struct(*ORDER)).alias("row"))
+        return self.store(left.select("paper_id", "row.*", "bucket"))
+
+    def latest(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The latest fetch for each value of the keys, with the bucket of its paper."""
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*COLUMNS), F.struct(*ORDER)).alias("row")).select("paper_id", "row.*")
+        return latest.withColumn("bucket", F.pmod(F.xxhash64("paper_id"), F.lit(self.buckets)).cast("int"))
+
+    def with_held(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``held``: the place of the fetch that the table holds of their paper, or null."""
+        return rows.join(self.read().select("paper_id", F.struct(*ORDER).alias("held")), "paper_id", "left")
+
+    def store(self, newer: DataFrame) -> int:
         newer = materialize(newer, "newer-papers")
         changed = [row["bucket"] for row in newer.select("bucket").distinct().collect()]
         if changed:
             self.write(newer, changed)
         release(newer)
-        release(latest)
         return len(changed)
 
     def write(self, newer: DataFrame, changed: list[int]) -> None:

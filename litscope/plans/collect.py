@@ -170,12 +170,10 @@ def paper_table_merge(spark: SparkSession, base_dir: str, table_dir: str | None
     """
     responses_ = read_table(spark, base_dir, "metadata_responses")
     flat = materialize(responses.metadata_records(responses_, "response_id", carry=["fetched_at", "run_id"]), "metadata")
-    runs = [row["run_id"] for row in flat.select("run_id").distinct().orderBy("run_id").collect()]
     table = PaperTable(spark, table_dir or scratch_dir(spark, "paper-table"))
     passes = []
     for _ in range(2):
-        for run in runs:
-            table.merge(flat.where(F.col("run_id") == run))
+        table.merge_runs(flat)
         passes.append((table.versions() or [None])[-1])
     fields = [*co.RECORD_FIELDS, "fetched_at", "run_id"]
     before = table.read(passes[0]).select("paper_id", F.struct(*fields).alias("before"))

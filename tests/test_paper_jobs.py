@@ -89,6 +89,23 @@ def test_merge_writes_only_changed_buckets(spark, tmp_path):
     assert {r["title"] for r in table.read(version=1).collect()} == {"first"}
 
 
+def test_many_runs_merge_in_one_pass(spark, tmp_path):
+    import datetime
+
+    columns = "paper_id string, title string, abstract string, authors string, venue string, publisher string, year string, doi string, run_id long, fetched_at timestamp, response_id long, pos int"
+    rng = np.random.default_rng(8)
+    rows = [(f"p{int(rng.integers(40))}", f"title {i}", None, "", "N/A", None, "2020", None, int(rng.integers(25)),
+             datetime.datetime(2026, 1, 1 + int(rng.integers(9))), i, 0) for i in range(400)]
+    fetched = spark.createDataFrame(rows, columns)
+    one_by_one, together = PaperTable(spark, str(tmp_path / "one"), buckets=4), PaperTable(spark, str(tmp_path / "all"), buckets=4)
+    for run in range(0, 25, 5):
+        one_by_one.merge(fetched.where((F.col("run_id") >= run) & (F.col("run_id") < run + 5)))
+    assert together.merge_runs(fetched.where("run_id % 2 = 1")) == 4
+    together.merge_runs(fetched)
+    assert together.merge_runs(fetched) == 0 and len(together.versions()) == 2
+    assert sorted(together.read().collect()) == sorted(one_by_one.read().collect())
+
+
 def test_backlog_shrinks_by_what_is_fetched(spark, tables):
     got = {(r["kind"], r["item"]): r["attempts"] for r in collect.fetch_backlog(spark, tables).collect()}
     fetched = spark.read.parquet(os.path.join(tables, "result_pages.parquet")).select("page_id", "url").collect()
