@@ -16,10 +16,14 @@ from litscope.operators import monitor as mon
 from litscope.sources.tables import SCHEMAS, stream_location
 
 
-def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed request log as a stream of appended Parquet files, with its declared schema."""
+def read_log_stream(spark: SparkSession, path: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The landed request log as a stream of appended Parquet files, with its declared schema.
+
+    Every micro-batch opens all state and reports on it to the driver, however
+    few rows it has, so batches are bounded by bytes and not by files.
+    """
     folder, glob = stream_location(spark, path)
-    reader = spark.readStream.schema(SCHEMAS["request_log"]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS["request_log"]).option("maxBytesPerTrigger", bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)

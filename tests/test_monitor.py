@@ -124,6 +124,17 @@ def test_stream_counts_equal_batch_and_survive_restart(spark, odd_dir, tmp_path)
     shutil.rmtree(out)
 
 
+def test_small_files_of_the_log_share_a_batch(spark, odd_dir, tmp_path):
+    log = spark.read.parquet(os.path.join(odd_dir, "request_log.parquet"))
+    log.repartition(12).write.parquet(str(tmp_path / "log"))
+    out = str(tmp_path / "out")
+    for q in mon_stream.start_monitor(spark, str(tmp_path / "log"), out, str(tmp_path / "ckpt")):
+        q.awaitTermination()
+    assert spark.read.parquet(os.path.join(out, "rates")).select("batch_id").distinct().count() == 1
+    got = {(r.type, r.status): r.requests for r in spark.read.parquet(os.path.join(out, "counts")).collect()}
+    assert got == {(r.type, r.status): r.requests for r in plans.request_counts(spark, odd_dir).collect()}
+
+
 def test_metadata_stream_resumes_without_loss_or_repeat(spark, odd_dir, tmp_path):
     from litscope.plans import collect
     from litscope.streaming import metadata as meta_stream
