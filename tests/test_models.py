@@ -49,6 +49,17 @@ def test_kmeans_inertia_close_to_restarts(spark):
         assert got[ds] <= 1.05 * best + 1e-12
 
 
+def test_kmeans_of_many_points_needs_few_passes(spark):
+    angle = F.rand(3) * 2.5 + F.randn(4) * 0.4
+    points = spark.range(30_000).select(F.col("id").alias("record_id"), F.lit("a").alias("dataset"), angle.alias("angle"))
+    points = points.select("record_id", "dataset", F.cos("angle").alias("x"), F.sin("angle").alias("y"))
+    ks = spark.createDataFrame([("a", 6)], "dataset string, k int")
+    start = cu.initial_centers(cu.point_summary(points), ks)
+    settled = cu.refine(points, start, max_iter=10)
+    moved = start.join(settled.withColumnsRenamed({"cx": "nx", "cy": "ny"}), ["dataset", "k", "c"])
+    assert moved.agg(F.max(F.hypot(F.col("cx") - F.col("nx"), F.col("cy") - F.col("ny")))).first()[0] < 1e-4
+
+
 def test_sweep_best_k_and_compare(spark):
     df, _ = _circle_points(spark)
     scores = cu.sweep(df, k_max=4)
