@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from litscope.operators import catalogue, monitor
-from litscope.plans import cluster, collect, corpus, features, topics
+from litscope.plans import classify, cluster, collect, corpus, features, topics
 from litscope.sources import csv_io
 
 
@@ -92,3 +92,14 @@ def test_lookups_across_hours(spark):
     got = sorted((r["lookup"], r["attempts"], r["refused"], r["outcome"], r["seconds"]) for r in monitor.lookup_retries(log).collect())
     assert got == [(1, 5, 5, "skipped", 4800.0), (2, 3, 2, "success", 2400.0), (3, 1, 1, "open", 0.0)]
     assert monitor.lookup_retries(log.limit(0)).count() == 0
+
+
+def test_reports_on_predictions_apply_the_forest_once(spark, tmp_path, monkeypatch):
+    rows, applied = [(1, 0, 0), (2, 0, 1), (3, 1, 1)], []
+    labelled = spark.createDataFrame([(1, True)], "record_id long, is_test boolean")
+    monkeypatch.setattr(classify, "_fit", lambda *_: (labelled, None, None))
+    monkeypatch.setattr(classify.cl, "predictions", lambda *_: applied.append(1) or spark.createDataFrame(rows, "record_id long, label int, prediction int"))
+    counts = {(r["label"], r["prediction"]): r["count"] for r in classify.confusion_matrix(spark, str(tmp_path)).collect()}
+    assert counts == {(0, 0): 1, (0, 1): 1, (1, 0): 0, (1, 1): 1}
+    assert classify.classification_metrics(spark, str(tmp_path)).first()["n"] == 3
+    assert len(applied) == 1
