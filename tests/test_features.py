@@ -2,7 +2,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
+from litscope.operators import embed as em
 from litscope.operators import terms as tm
 from litscope.operators import topics as tp
 from litscope.operators import wordcloud
@@ -192,3 +194,8 @@ def test_first_rows_and_empty_vocabulary_error(spark):
     assert "empty vocabulary" in str(err.value)
     ok = summary.where("dataset = 'a'").first()
     assert ok.n_docs == 8 and ok.vocab_size == 2 and ok.top_terms == "title, words" and ok.nnz == 16
+
+
+def test_encoded_texts_stay_compact():
+    vectors = em.encode_texts(pd.Series(["a made-up title", ""]), em.HashedEncoder(dim=8))
+    assert [v.nbytes for v in vectors] == [32, 32]
