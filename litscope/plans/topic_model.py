@@ -80,12 +80,20 @@ def reduce_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return dn.reduce_embeddings(emb).select("record_id", "dataset", "reduced")
 
 
+def _with_topics(spark: SparkSession, base_dir: str, name: str, records: DataFrame, build) -> DataFrame:
+    """The records with the ``Topic`` that ``build`` gives them; only ids and topics are written, once per run."""
+    topics = reuse_stage(spark, name, _inputs(base_dir), (MIN_TOPIC_SIZE,), lambda: build().select("record_id", "Topic").distinct())
+    return records.drop("Topic").join(topics, "record_id", "left").withColumn("Topic", F.coalesce("Topic", F.lit(dn.OUTLIER)))
+
+
 def _density(spark: SparkSession, base_dir: str) -> DataFrame:
+    records = content_embeddings(spark, base_dir)
+
     def build():
-        reduced = materialize(dn.reduce_embeddings(content_embeddings(spark, base_dir)))
+        reduced = materialize(dn.reduce_embeddings(records).select("record_id", "reduced"), "reduced")
         return dn.density_topics(reduced, min_topic_size=MIN_TOPIC_SIZE)
 
-    return reuse_stage(spark, "density", _inputs(base_dir), (MIN_TOPIC_SIZE,), build)
+    return _with_topics(spark, base_dir, "density", records, build)
 
 
 def density_topics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,11 +101,12 @@ def density_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    topics = _density(spark, base_dir)
+
     def build():
-        topics = _density(spark, base_dir)
-        return dn.merge_topics(topics, materialize(tp.term_scores(topics), "term-scores"))
+        return dn.merge_topics(topics.select("record_id", "Topic"), materialize(tp.term_scores(topics), "term-scores"))
 
-    return reuse_stage(spark, "merged", _inputs(base_dir), (MIN_TOPIC_SIZE,), build)
+    return _with_topics(spark, base_dir, "merged", topics, build)
 
 
 def label_new_records(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:

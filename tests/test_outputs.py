@@ -7,8 +7,9 @@ from collections import defaultdict
 
 import pytest
 
+from litscope import session
 from litscope.operators import catalogue, monitor
-from litscope.plans import classify, cluster, collect, corpus, features, topics
+from litscope.plans import classify, cluster, collect, corpus, features, topic_model, topics
 from litscope.sources import csv_io
 
 
@@ -103,3 +104,13 @@ def test_reports_on_predictions_apply_the_forest_once(spark, tmp_path, monkeypat
     assert counts == {(0, 0): 1, (0, 1): 1, (1, 0): 0, (1, 1): 1}
     assert classify.classification_metrics(spark, str(tmp_path)).first()["n"] == 3
     assert len(applied) == 1
+
+
+def test_topics_are_written_without_texts_and_vectors(spark, tmp_path, monkeypatch):
+    rows = [(i, "made-up text", [float(i % 3 == j) + 0.001 * (i * j % 7) for j in range(6)]) for i in range(45)]
+    records = spark.createDataFrame(rows, "record_id long, Content string, embedding array<float>")
+    monkeypatch.setattr(topic_model, "content_embeddings", lambda *_: records)
+    found = topic_model._density(spark, str(tmp_path))
+    assert found.count() == 45 and {"Content", "embedding", "Topic"} <= set(found.columns)
+    written = [path for key, path in session._STAGES.items() if key[1] == "density" and str(tmp_path) in str(key)]
+    assert [spark.read.parquet(path).columns for path in written] == [["record_id", "Topic"]]
