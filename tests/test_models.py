@@ -1,11 +1,14 @@
 import math
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from litscope.operators import classify as cl
 from litscope.operators import cluster as cu
 from litscope.operators import density as dn
+from litscope.operators import terms as tm
+from litscope.operators.forest import RandomForest
 from litscope.plans import topic_model
 
 
@@ -143,6 +146,41 @@ def test_forest_learns_planted_feature(spark):
     assert top.startswith("signal")
 
 
+def _noisy_terms(spark, n=600):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(n):
+        label = int(rng.integers(0, 3))
+        told = label if rng.random() < 0.9 else int(rng.integers(0, 3))
+        rows.append((i, told, [f"signal{label}"] + [f"noise{rng.integers(0, 40)}" for _ in range(6)], "labelled"))
+    df = spark.createDataFrame(rows, "record_id long, label int, terms array<string>, corpus string")
+    space = cl.FeatureSpace.from_vocabulary(tm.fit_vocabulary(df.select("record_id", "corpus", "terms"), 1000, by="corpus"))
+    vectors = PipelineModel(stages=cl.feature_stages(space)).transform(df)
+    return df, space, vectors.withColumn("label", F.col("label").cast("double")).cache()
+
+
+def test_trees_do_not_depend_on_where_they_grow(spark):
+    _, _, data = _noisy_terms(spark)
+    whole = RandomForest(6, 12).fit(data)
+    split = RandomForest(6, 12, branch_rows=60).fit(data.repartition(5))
+    assert whole.branches.count() == 6 < split.branches.count()
+    assert np.allclose(whole.featureImportances.toArray(), split.featureImportances.toArray())
+    settings = [(6, 12), (3, 12), (6, 2), (2, 5)]
+    a, b = ({r.record_id: r.predictions for r in m.compare(data, settings).collect()} for m in (whole, split))
+    assert a == b and len(a) == 600
+    for i, (trees, depth) in enumerate(settings):
+        alone = {r.record_id: r.prediction for r in RandomForest(trees, depth).fit(data).transform(data).collect()}
+        assert alone == {k: v[i] for k, v in a.items()}
+
+
+def test_forest_reads_back_the_same(spark, tmp_path):
+    df, space, _ = _noisy_terms(spark)
+    model = cl.fit_pipeline(df, space, 5)
+    model.write().overwrite().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert sorted(cl.predictions(model, df).collect()) == sorted(cl.predictions(loaded, df).collect())
+
+
 def test_density_topics_find_planted_blobs(spark):
     rng = np.random.default_rng(5)
     rows, rid = [], 0
