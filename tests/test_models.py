@@ -63,6 +63,17 @@ def test_kmeans_of_many_points_needs_few_passes(spark):
     assert moved.agg(F.max(F.hypot(F.col("cx") - F.col("nx"), F.col("cy") - F.col("ny")))).first()[0] < 1e-4
 
 
+def test_kmeans_settles_in_few_passes_from_a_poor_start(spark):
+    angle = F.rand(3) * 2.5 + F.randn(4) * 0.4
+    points = spark.range(30_000).select(F.col("id").alias("record_id"), F.lit("a").alias("dataset"), angle.alias("angle"))
+    points = points.select("record_id", "dataset", F.cos("angle").alias("x"), F.sin("angle").alias("y")).cache()
+    start = spark.createDataFrame([("a", 5, i, math.cos(i / 9), math.sin(i / 9)) for i in range(5)], "dataset string, k int, c int, cx double, cy double")
+    c = np.array([r[3:] for r in sorted(cu.refine(points, start, max_iter=8).collect(), key=lambda r: r.c)])
+    x = points.select("x", "y").toPandas().to_numpy()
+    nearest = ((x[:, None] - c) ** 2).sum(-1).argmin(1)
+    assert np.allclose(c, [x[nearest == i].mean(0) for i in range(5)], rtol=0, atol=1e-10)
+
+
 def test_sweep_best_k_and_compare(spark):
     df, _ = _circle_points(spark)
     scores = cu.sweep(df, k_max=4)
