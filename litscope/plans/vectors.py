@@ -36,7 +36,7 @@ def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
     df = embeddings(spark, base_dir).where(F.col("embedding").isNotNull())
     dense, _ = vo.dense_labels(df, "label")
     points = dense.select(
-        F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vec"),
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vec"),
         F.array(F.col("_idx")).alias("labels"),
     )
     return vo.silhouette(points).select("silhouette", "n_points", "n_clusters")
