@@ -106,7 +106,7 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
     def build():
         return dn.merge_topics(topics.select("record_id", "Topic"), materialize(tp.term_scores(topics), "term-scores"))
 
-    return _with_topics(spark, base_dir, "merged", topics, build)
+    return _with_topics(spark, base_dir, "merged", content_embeddings(spark, base_dir), build)
 
 
 def label_new_records(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -167,8 +167,7 @@ def topic_modeling(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     the topic info table and the titles of every topic.
     """
     merged = _merged(spark, base_dir)
-    scores = tp.class_tfidf(merged, 10)
-    info = tp.topic_info(merged, scores)
+    info = materialize(tp.topic_info(merged, tp.class_tfidf(merged, 10)), "topic-info")
     named = tp.attach_topic_names(merged, info)
     out = named.select(
         "record_id", "dataset", "Title", "Authors", "CleanedTitle", "CleanedAuthors", "Content", "Topic", "TopicName"

@@ -199,3 +199,11 @@ def test_first_rows_and_empty_vocabulary_error(spark):
 def test_encoded_texts_stay_compact():
     vectors = em.encode_texts(pd.Series(["a made-up title", ""]), em.HashedEncoder(dim=8))
     assert [v.nbytes for v in vectors] == [32, 32]
+
+
+def test_topic_scores_extract_terms_once_for_each_use(spark, capsys):
+    docs = spark.createDataFrame([(0, "made up text"), (1, "x"), (1, None)], "Topic int, Content string")
+    scores = tp.term_scores(docs)
+    scores.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") <= 2
+    assert {(r.Topic, r.term) for r in scores.collect()} == {(0, t) for t in ("made", "up", "text", "made up", "up text")}
