@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from litscope import session
 from litscope.operators import catalogue, monitor
@@ -114,3 +115,13 @@ def test_topics_are_written_without_texts_and_vectors(spark, tmp_path, monkeypat
     assert found.count() == 45 and {"Content", "embedding", "Topic"} <= set(found.columns)
     written = [path for key, path in session._STAGES.items() if key[1] == "density" and str(tmp_path) in str(key)]
     assert [spark.read.parquet(path).columns for path in written] == [["record_id", "Topic"]]
+
+
+def test_saved_forest_is_compared_with_written_predictions(spark, tmp_path, monkeypatch):
+    rows, applied = [(1, 0, 0), (2, 0, 1)], []
+    labelled = spark.createDataFrame([(1, True)], "record_id long, is_test boolean")
+    monkeypatch.setattr(classify, "_fit", lambda *_: (labelled, None, PipelineModel(stages=[])))
+    monkeypatch.setattr(classify.cl, "predictions", lambda *_: applied.append(1) or spark.createDataFrame(rows, "record_id long, label int, prediction int"))
+    classify.random_forest_predict(spark, str(tmp_path))
+    assert [r["same"] for r in classify.save_topic_model(spark, str(tmp_path)).collect()] == [True, True]
+    assert len(applied) == 2
